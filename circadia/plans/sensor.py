@@ -130,11 +130,28 @@ def join_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
     return join_coverage(joined, attached)
 
 
-def new_subject_feature_table_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Features of new participants' epochs, cleaned on their own statistics, attached to their prepared table."""
+def new_subject_feature_table_full(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepared new participants with their own sensor features (cleaned on their own statistics) attached."""
     prepared = subject_plans.new_subject_prep_job(spark, tables)
-    joined, _, attached = feature_table(spark, series(spark, tables, "actigraphy_new"), prepared)
-    return joined.select("id", *attached)
+    joined, _, _ = feature_table(spark, series(spark, tables, "actigraphy_new"), prepared)
+    return joined
+
+
+def new_subject_feature_table_job(spark: SparkSession, tables: str) -> DataFrame:
+    joined = new_subject_feature_table_full(spark, tables)
+    return joined.select("id", *[c for c in SERIES_FEATURES if c in joined.columns])
+
+
+def run_new_subject_feature_table(
+    spark: SparkSession, series_path: str, subjects_path: str, dictionary_path: str | None, output_path: str
+) -> DataFrame:
+    """Entry point: new participants' prepared table with their cleaned sensor features, as header CSV."""
+    from circadia.sources.tables import dictionary_map, read_table
+
+    prepared, _ = subject_plans.prepare(read_table(spark, subjects_path), dictionary_map(spark, dictionary_path))
+    joined, _, _ = feature_table(spark, read_series(spark, series_path), prepared)
+    write_table_csv(joined, output_path)
+    return joined
 
 
 # --- missingness, timeline, union, transcoding --------------------------------

@@ -266,13 +266,10 @@ def ensure_id(df: DataFrame, id_col: str = "id") -> DataFrame:
         return df
     staged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     staged = staged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
+    from circadia.operators.ranking import partition_offsets
 
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    ).fillna(0, subset=["_off"])
-    out = staged.join(F.broadcast(offsets), "_pid").withColumn(id_col, (F.col("_off") + F.col("_pos")).cast("string"))
+    offsets = partition_offsets(staged, "_pid")
+    out = staged.join(offsets, "_pid").withColumn(id_col, (F.col("_off") + F.col("_pos")).cast("string"))
     return out.select(id_col, *df.columns)
 
 

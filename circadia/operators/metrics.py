@@ -180,10 +180,12 @@ def fit_thresholds(df: DataFrame, label: str, pred: str, by: Sequence[str] | Non
     per_y = per_y.select(*by, "y", ge.alias("ge"))
     arrays = per_y.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("y", "ge"))).alias("G"))
 
-    cand = arrays.select(*by, "G", F.explode(F.sequence(F.lit(0), F.lit(GRID_MAX_INDEX))).alias("k1"))
+    empty = F.array_repeat(F.lit(0).cast("long"), GRID_MAX_INDEX + 3)
+    arrays = arrays.select(*by, *[F.coalesce(F.col("G").getItem(y), empty).alias(f"g{y}") for y in range(CLASSES)])
+    cand = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(GRID_MAX_INDEX))).alias("k1"))
     cand = cand.select("*", F.explode(F.sequence(F.col("k1"), F.lit(GRID_MAX_INDEX))).alias("k2"))
     cand = cand.select("*", F.explode(F.sequence(F.col("k2"), F.lit(GRID_MAX_INDEX))).alias("k3"))
-    scored = cand.select(*by, "k1", "k2", "k3", _triple_kappa(F.col("G"), F.col("k1"), F.col("k2"), F.col("k3")).alias("qwk"))
+    scored = _triple_kappa(cand, by)
     best_w = Window.partitionBy(*by).orderBy(F.col("qwk").desc_nulls_last(), "k1", "k2", "k3")
     best = scored.withColumn("_r", F.row_number().over(best_w)).where(F.col("_r") == 1)
     best = best.select(
@@ -200,34 +202,53 @@ def fit_thresholds(df: DataFrame, label: str, pred: str, by: Sequence[str] | Non
     return best.withColumn("default_qwk", F.lit(default.collect()[0]["default_qwk"]).cast("double"))
 
 
-def _triple_kappa(G: Column, k1: Column, k2: Column, k3: Column) -> Column:
-    """Kappa of cuts (k1, k2, k3) / 20 from ge arrays G[y] (position t + 2 holds rows with index >= t)."""
-    empty = F.array_repeat(F.lit(0).cast("long"), GRID_MAX_INDEX + 3)
+def _triple_kappa(cand: DataFrame, by: list[str]) -> DataFrame:
+    """Kappa of cuts (k1, k2, k3) / 20 from arrays g0..g3 (position t + 2: rows of that label with index >= t).
 
+    Built in three projections (cells, marginals and ranks, kappa) so every
+    step stays a compact generated method.
+    """
     def ge(y: int, k: Column | int) -> Column:
-        arr = F.coalesce(G.getItem(F.lit(y)), empty)
         pos = k + F.lit(2) if isinstance(k, Column) else F.lit(k + 2)
-        return F.element_at(arr, pos).cast("double")
+        return F.element_at(F.col(f"g{y}"), pos).cast("double")
 
-    cells = {}
+    k1, k2, k3 = F.col("k1"), F.col("k2"), F.col("k3")
+    cells = []
     for y in range(CLASSES):
-        cells[(y, 0)] = ge(y, -1) - ge(y, k1)
-        cells[(y, 1)] = ge(y, k1) - ge(y, k2)
-        cells[(y, 2)] = ge(y, k2) - ge(y, k3)
-        cells[(y, 3)] = ge(y, k3)
-    row_tot = {y: sum([cells[(y, j)] for j in range(1, CLASSES)], cells[(y, 0)]) for y in range(CLASSES)}
-    col_tot = {j: sum([cells[(y, j)] for y in range(1, CLASSES)], cells[(0, j)]) for j in range(CLASSES)}
-    present = {v: ((row_tot[v] + col_tot[v]) > F.lit(0.0)).cast("double") for v in range(CLASSES)}
-    rank = {v: sum([present[u] for u in range(v)], F.lit(0.0)) for v in range(CLASSES)}
-    n = sum([row_tot[y] for y in range(1, CLASSES)], row_tot[0])
-    sa = sum([row_tot[y] * rank[y] for y in range(CLASSES)], F.lit(0.0))
-    sb = sum([col_tot[j] * rank[j] for j in range(CLASSES)], F.lit(0.0))
-    saa = sum([row_tot[y] * rank[y] * rank[y] for y in range(CLASSES)], F.lit(0.0))
-    sbb = sum([col_tot[j] * rank[j] * rank[j] for j in range(CLASSES)], F.lit(0.0))
+        cells += [
+            (ge(y, -1) - ge(y, k1)).alias(f"c{y}0"),
+            (ge(y, k1) - ge(y, k2)).alias(f"c{y}1"),
+            (ge(y, k2) - ge(y, k3)).alias(f"c{y}2"),
+            ge(y, k3).alias(f"c{y}3"),
+        ]
+    step1 = cand.select(*by, "k1", "k2", "k3", *cells)
+
+    c = {(y, j): F.col(f"c{y}{j}") for y in range(CLASSES) for j in range(CLASSES)}
+    row_tot = {y: sum([c[(y, j)] for j in range(1, CLASSES)], c[(y, 0)]) for y in range(CLASSES)}
+    col_tot = {j: sum([c[(y, j)] for y in range(1, CLASSES)], c[(0, j)]) for j in range(CLASSES)}
+    step2 = step1.select(
+        "*",
+        *[row_tot[y].alias(f"r{y}") for y in range(CLASSES)],
+        *[col_tot[j].alias(f"s{j}") for j in range(CLASSES)],
+    )
+    present = {v: ((F.col(f"r{v}") + F.col(f"s{v}")) > F.lit(0.0)).cast("double") for v in range(CLASSES)}
+    step3 = step2.select("*", *[sum([present[u] for u in range(v)], F.lit(0.0)).alias(f"q{v}") for v in range(CLASSES)])
+
+    rank = {v: F.col(f"q{v}") for v in range(CLASSES)}
+    r = {y: F.col(f"r{y}") for y in range(CLASSES)}
+    s_ = {j: F.col(f"s{j}") for j in range(CLASSES)}
+    n = sum([r[y] for y in range(1, CLASSES)], r[0])
+    sa = sum([r[y] * rank[y] for y in range(1, CLASSES)], r[0] * rank[0])
+    sb = sum([s_[j] * rank[j] for j in range(1, CLASSES)], s_[0] * rank[0])
+    saa = sum([r[y] * rank[y] * rank[y] for y in range(1, CLASSES)], r[0] * rank[0] * rank[0])
+    sbb = sum([s_[j] * rank[j] * rank[j] for j in range(1, CLASSES)], s_[0] * rank[0] * rank[0])
     sdd = F.lit(0.0)
     for y in range(CLASSES):
         for j in range(CLASSES):
-            d = rank[y] - rank[j]
-            sdd = sdd + cells[(y, j)] * d * d
-    expected = n * saa + n * sbb - F.lit(2.0) * sa * sb
-    return F.when(expected != F.lit(0.0), F.lit(1.0) - n * sdd / expected)
+            if y != j:
+                d = rank[y] - rank[j]
+                sdd = sdd + c[(y, j)] * d * d
+    step4 = step3.select(*by, "k1", "k2", "k3", n.alias("_n"), sa.alias("_sa"), sb.alias("_sb"), saa.alias("_saa"), sbb.alias("_sbb"), sdd.alias("_sdd"))
+    expected = F.col("_n") * F.col("_saa") + F.col("_n") * F.col("_sbb") - F.lit(2.0) * F.col("_sa") * F.col("_sb")
+    kappa = F.when(expected != F.lit(0.0), F.lit(1.0) - F.col("_n") * F.col("_sdd") / expected)
+    return step4.select(*by, "k1", "k2", "k3", kappa.alias("qwk"))

@@ -122,9 +122,10 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.02, exact_below: int =
     """Estimated distinct non-null values per column; exact for low-cardinality columns.
 
     Pass 1 is one HyperLogLog++ aggregate over every column. Columns whose
-    estimate is at most ``exact_below`` are then counted exactly: values are
-    stacked as (column, text) pairs and de-duplicated with a partial
-    aggregate, so the shuffle carries at most (distinct values x tasks) rows.
+    estimate is at most ``exact_below`` are then counted exactly in one
+    aggregate of ``count(DISTINCT c)``: Spark expands each row once per such
+    column and de-duplicates (column, value) with a partial aggregate before
+    the shuffle, so the shuffle carries at most distinct values x tasks rows.
     """
     names = df.columns
     est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(names)]).collect()[0]
@@ -132,11 +133,9 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.02, exact_below: int =
     small = [c for c in names if estimates[c] <= exact_below]
     exact: dict[str, int] = {}
     if small:
-        pairs = ", ".join("'" + c.replace("'", "''") + "', CAST(`" + c + "` AS STRING)" for c in small)
-        long = df.selectExpr(f"stack({len(small)}, {pairs}) as (column, value)").where(F.col("value").isNotNull())
-        for r in long.distinct().groupBy("column").count().collect():
-            exact[r["column"]] = int(r["count"])
-    rows = [(c, exact.get(c, 0) if c in small else estimates[c]) for c in names]
+        row = df.agg(*[F.countDistinct(q(c)).alias(f"x{i}") for i, c in enumerate(small)]).collect()[0]
+        exact = {c: int(row[f"x{i}"]) for i, c in enumerate(small)}
+    rows = [(c, exact[c] if c in exact else estimates[c]) for c in names]
     return df.sparkSession.createDataFrame(rows, "column string, distinct bigint")
 
 

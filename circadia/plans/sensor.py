@@ -240,3 +240,25 @@ def series_ingest_audit_job(spark: SparkSession, tables: str) -> DataFrame:
     series(spark, tables).hint("rebalance", "id").write.mode("overwrite").partitionBy("id").parquet(root)
     return ingest_audit(spark, root)
 
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def series_features_stream_job(spark: SparkSession, tables: str, name: str = "actigraphy") -> DataFrame:
+    """Stream the epoch table through the running-state feature query; return the final result table."""
+    from circadia.streaming import series_stream as ss
+
+    out, ckpt = scratch_path(spark, "stream-features"), scratch_path(spark, "stream-features-ckpt")
+    q = ss.start_feature_stream(ss.epoch_stream(spark, tables, f"{name}.parquet"), out, ckpt)
+    ss.run_to_completion(q)
+    return spark.read.parquet(out)
+
+
+def series_missingness_stream_job(spark: SparkSession, tables: str, name: str = "actigraphy") -> DataFrame:
+    from circadia.streaming import series_stream as ss
+
+    out, ckpt = scratch_path(spark, "stream-missing"), scratch_path(spark, "stream-missing-ckpt")
+    q = ss.start_missingness_stream(ss.epoch_stream(spark, tables, f"{name}.parquet"), out, ckpt)
+    ss.run_to_completion(q)
+    return spark.read.parquet(out)

@@ -118,24 +118,40 @@ def class_counts(df: DataFrame, label: str = "sii") -> DataFrame:
     )
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A column's values as text for de-duplication; -0.0 and 0.0 are one value, NaN is missing."""
+    c = q(name)
+    dtype = df.schema[name].dataType.typeName()
+    if dtype in ("double", "float"):
+        return F.when(~F.isnan(c), (c + F.lit(0.0)).cast("string"))
+    return c.cast("string")
+
+
+def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value) rows: every non-missing cell of the listed columns, as text."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _as_text(df, c).alias("value")) for c in columns]))
+    return df.select(pairs.alias("_p")).select("_p.column", "_p.value").where(F.col("value").isNotNull())
+
+
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
     """Estimated distinct non-null values per column; exact for low-cardinality columns.
 
-    Pass 1 is one HyperLogLog++ aggregate over every column. Columns whose
-    estimate is at most ``exact_below`` are then counted exactly in one
-    aggregate of ``count(DISTINCT c)``: Spark expands each row once per such
-    column and de-duplicates (column, value) with a partial aggregate before
-    the shuffle, so the shuffle carries at most distinct values x tasks rows.
+    Cells are unpivoted to (column, value) once and a single HyperLogLog++
+    aggregate keyed by column estimates every column (one small sketch per
+    column and task in the shuffle, whatever the table width). Columns whose
+    estimate is at most ``exact_below`` are then counted exactly: their
+    (column, value) pairs are de-duplicated with a partial aggregate, so the
+    shuffle carries at most distinct values x tasks rows.
     """
     names = df.columns
-    est = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(names)]).collect()[0]
-    estimates = {c: int(est[f"d{i}"]) for i, c in enumerate(names)}
-    small = [c for c in names if estimates[c] <= exact_below]
+    values = column_values(df, names)
+    estimates = {r["column"]: int(r["d"]) for r in values.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("d")).collect()}
+    small = [c for c in names if estimates.get(c, 0) <= exact_below]
     exact: dict[str, int] = {}
     if small:
-        row = df.agg(*[F.countDistinct(q(c)).alias(f"x{i}") for i, c in enumerate(small)]).collect()[0]
-        exact = {c: int(row[f"x{i}"]) for i, c in enumerate(small)}
-    rows = [(c, exact[c] if c in exact else estimates[c]) for c in names]
+        pairs = column_values(df, small).distinct()
+        exact = {r["column"]: int(r["count"]) for r in pairs.groupBy("column").count().collect()}
+    rows = [(c, exact.get(c, 0) if c in small else estimates[c]) for c in names]
     return df.sparkSession.createDataFrame(rows, "column string, distinct bigint")
 
 

@@ -329,3 +329,39 @@ CROSS JOIN (SELECT range AS slot FROM range(24)) h
 LEFT JOIN w ON w.id = i.id AND w.slot = h.slot
 GROUP BY i.id, h.slot
 """
+
+_LABELLED_LONG = (
+    "WITH b AS (" + BEHAVIOUR_FEATURES_SQL + "), "
+    "j AS (SELECT b.*, s.sii FROM b JOIN subjects s ON s.id = b.id WHERE s.sii IS NOT NULL), "
+    "long AS (SELECT feature, x, sii FROM (UNPIVOT j ON Indoor_Sedentary_Ratio, Indoor_Sedentary_Minutes, "
+    "Outdoor_Active_Minutes, Night_Screen_Proxy_Minutes, Gaming_Micro_Movement_Ratio, Screen_Obsession_Index "
+    "INTO NAME feature VALUE x) WHERE x IS NOT NULL), "
+    "st AS (SELECT feature, min(x) AS lo, max(x) AS hi, count(DISTINCT x) AS nd FROM long GROUP BY feature)"
+)
+
+# DuckDB statements over the labelled behaviour features (feature-against-target tables).
+BINNED_TARGET_PROFILE_SQL = _LABELLED_LONG + """
+SELECT feature, bin, avg(x) AS feature_mean, avg(sii) AS sii_mean, count(*) AS rows FROM (
+  SELECT l.feature, l.x, l.sii,
+         CAST(CASE WHEN l.x = st.lo THEN 0
+                   ELSE least(greatest(ceil((l.x - st.lo) / ((st.hi - st.lo) / 50)) - 1, 0), 49) END AS INTEGER) AS bin
+  FROM long l JOIN st USING (feature) WHERE st.nd > 50
+) GROUP BY feature, bin
+"""
+
+TARGET_BY_VALUE_SQL = _LABELLED_LONG + """
+SELECT l.feature, l.x AS value, avg(l.sii) AS sii_mean, count(*) AS rows
+FROM long l JOIN st USING (feature) WHERE st.nd <= 50 GROUP BY l.feature, l.x
+"""
+
+UNIVARIATE_TREND_SQL = _LABELLED_LONG + """,
+fit AS (
+  SELECT feature, min(x) AS lo, max(x) AS hi,
+         coalesce(regr_slope(sii, x), 0.0) AS slope,
+         CASE WHEN regr_slope(sii, x) IS NULL THEN avg(sii) ELSE regr_intercept(sii, x) END AS intercept
+  FROM long GROUP BY feature
+)
+SELECT feature, CAST(p.range AS INTEGER) AS point, lo + p.range * (hi - lo) / 99 AS x,
+       intercept + slope * (lo + p.range * (hi - lo) / 99) AS fitted, slope, intercept
+FROM fit CROSS JOIN range(100) p
+"""

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circadia.operators import series_features as sf
-from circadia.operators.cleaning import column_means, null_shares
 from circadia.operators.explore import series_timeline
 from circadia.operators.profiling import series_missingness
 from circadia.operators.relational import attach_features, join_coverage
 from circadia.plans import subjects as subject_plans
 from circadia.plans.tables import series, table_path
 from circadia.schemas import SERIES_FEATURES, SERIES_SCHEMA
-from circadia.session import scratch_path
+from circadia.session import ensure_checkpoint_dir, scratch_path
 from circadia.sources.series import first_subjects, read_series, union_series
 from circadia.sources.tables import require_columns, write_table_csv
 
@@ -51,31 +50,48 @@ def run_series_features(spark: SparkSession, input_path: str, output_path: str)
 # --- feature cleaning --------------------------------------------------------
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table (one row per participant) to the shared checkpoint folder once.
+
+    Later statistics and joins read the checkpoint instead of rescanning the
+    epochs, and the lineage is cut, so a lost executor costs a re-read of
+    this table, not a recomputation from the raw epochs.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def clean_features(features: DataFrame, threshold: float = 0.3, columns: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Drop feature columns with null share strictly above ``threshold``, fill the rest with means.
 
     Returns the cleaned table and a report {removed, filled, means}. Null
-    shares and means come from two single-row aggregates.
+    shares and means come from one single-row aggregate.
     """
     cols = [c for c in (columns or SERIES_FEATURES) if c in features.columns]
-    shares = null_shares(features.select(*cols), exclude=())
+    stats = features.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull() | F.isnan(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.avg(F.when(~F.isnan(c), F.col(c))).alias(f"m{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
+    rows = stats["_rows"] or 0
+    shares = {c: (stats[f"n{i}"] / rows if rows else 0.0) for i, c in enumerate(cols)}
+    means = {c: stats[f"m{i}"] for i, c in enumerate(cols)}
     removed = [c for c in cols if shares[c] > threshold]
-    kept = [c for c in cols if c not in removed]
-    means = column_means(features, kept)
-    filled = [c for c in kept if shares[c] > 0 and means[c] is not None]
+    filled = [c for c in cols if c not in removed and shares[c] > 0 and means[c] is not None]
     exprs = []
     for c in features.columns:
         if c in removed:
             continue
         if c in filled:
-            exprs.append(F.coalesce(F.col(c), F.lit(means[c])).alias(c))
+            exprs.append(F.when(F.col(c).isNull() | F.isnan(c), F.lit(means[c])).otherwise(F.col(c)).alias(c))
         else:
             exprs.append(F.col(c))
-    return features.select(*exprs), {"removed": removed, "filled": filled, "means": means}
+    kept_means = {c: means[c] for c in cols if c not in removed}
+    return features.select(*exprs), {"removed": removed, "filled": filled, "means": kept_means}
 
 
 def feature_cleaning_job(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_features(series_features_job(spark, tables))[0]
+    return clean_features(materialize(series_features_job(spark, tables)))[0]
 
 
 def run_feature_cleaning(spark: SparkSession, input_path: str, output_path: str) -> dict:
@@ -95,7 +111,7 @@ def feature_table(spark: SparkSession, epochs: DataFrame, prepared: DataFrame) -
     """(joined, cleaned features, attached feature names) for prepared participants and epochs."""
     require_columns(epochs, ["id"], "sensor epochs")
     require_columns(prepared, ["id"], "participant table")
-    cleaned, _ = clean_features(sf.series_features(epochs))
+    cleaned, _ = clean_features(materialize(sf.series_features(epochs)))
     attached = [c for c in SERIES_FEATURES if c in cleaned.columns]
     joined = attach_features(prepared, cleaned, on="id")
     return joined, cleaned, attached
@@ -262,3 +278,35 @@ def series_missingness_stream_job(spark: SparkSession, tables: str, name: str =
     q = ss.start_missingness_stream(ss.epoch_stream(spark, tables, f"{name}.parquet"), out, ckpt)
     ss.run_to_completion(q)
     return spark.read.parquet(out)
+
+
+# --- feature against target ---------------------------------------------------------
+
+
+def labelled_behaviour(spark: SparkSession, tables: str) -> DataFrame:
+    """The six behaviour features joined (exact id text) to labelled participants."""
+    from circadia.plans.tables import table
+
+    labels = table(spark, tables, "subjects").where(F.col("sii").isNotNull()).select("id", "sii")
+    return materialize(sf.behaviour_features(series(spark, tables))).join(labels, "id")
+
+
+def binned_target_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    from circadia.operators.explore import binned_target_profile
+    from circadia.schemas import BEHAVIOUR_FEATURES
+
+    return binned_target_profile(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)
+
+
+def target_by_value_job(spark: SparkSession, tables: str) -> DataFrame:
+    from circadia.operators.explore import target_by_value
+    from circadia.schemas import BEHAVIOUR_FEATURES
+
+    return target_by_value(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)
+
+
+def univariate_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    from circadia.operators.explore import univariate_trend
+    from circadia.schemas import BEHAVIOUR_FEATURES
+
+    return univariate_trend(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)

@@ -365,3 +365,28 @@ SELECT feature, CAST(p.range AS INTEGER) AS point, lo + p.range * (hi - lo) / 99
        intercept + slope * (lo + p.range * (hi - lo) / 99) AS fitted, slope, intercept
 FROM fit CROSS JOIN range(100) p
 """
+
+
+def wear_days(series: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per participant and relative day: epochs, worn epochs, worn hours and mean worn movement.
+
+    Shows whether a recording covers enough worn time for the daily-rhythm
+    features to mean something. One aggregate keyed by (id, day), partial per task.
+    """
+    worn = F.coalesce(F.col("non_wear_flag") == F.lit(0.0), F.lit(False))
+    enmo = missing_to_null("enmo")
+    return series.groupBy("id", F.col("relative_date_pciat").alias("day")).agg(
+        F.count(F.lit(1)).alias("epochs"),
+        F.count_if(worn).alias("worn_epochs"),
+        (F.count_if(worn).cast("double") * F.lit(cfg.epoch_seconds) / F.lit(3600.0)).alias("worn_hours"),
+        F.avg(F.when(worn, enmo)).alias("worn_mean_enmo"),
+    )
+
+
+WEAR_DAYS_SQL = """
+SELECT id, relative_date_pciat AS day, count(*) AS epochs,
+       count(*) FILTER (WHERE non_wear_flag = 0) AS worn_epochs,
+       count(*) FILTER (WHERE non_wear_flag = 0) * 5.0 / 3600.0 AS worn_hours,
+       avg(CASE WHEN isnan(enmo) THEN NULL ELSE enmo END) FILTER (WHERE non_wear_flag = 0) AS worn_mean_enmo
+FROM actigraphy GROUP BY id, relative_date_pciat
+"""

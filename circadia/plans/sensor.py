@@ -40,6 +40,10 @@ def hourly_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     return sf.hourly_profile(series(spark, tables))
 
 
+def wear_days_job(spark: SparkSession, tables: str) -> DataFrame:
+    return sf.wear_days(series(spark, tables))
+
+
 def run_series_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read epochs (explicit schema, id as text), compute the 14 features, write them as header CSV."""
     feats = sf.series_features(read_series(spark, input_path))

@@ -110,3 +110,7 @@ def test_result_independent_of_partitioning(spark, series):
                 assert y[k] == pytest.approx(x[k], rel=1e-9, abs=1e-12)
             else:
                 assert x[k] == y[k]
+
+
+def test_wear_days_match_sql(spark, series, sf_dir):
+    assert_matches_sql(sf.wear_days(series), sf_dir, sf.WEAR_DAYS_SQL)

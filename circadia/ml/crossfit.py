@@ -21,6 +21,7 @@ from circadia.ml.estimators import WEIGHT_COL, EarlyStopped, fit_early_stopped,
 from circadia.ml.presets import BASE_MODELS, DEFAULT_BASE_MODELS, BoostPreset
 from circadia.operators import metrics
 from circadia.operators.folds import class_weights, stratified_folds
+from circadia.session import materialize
 
 ID = "id"
 LABEL = "sii"
@@ -42,8 +43,8 @@ class CrossFit:
 
 
 def fold_table(prepared: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
-    """Labelled rows with their stratified fold, persisted for the many fits that read them."""
-    return stratified_folds(prepared, LABEL, k=k, seed=seed).persist()
+    """Labelled rows with their stratified fold, checkpointed once for the many fits that read them."""
+    return materialize(stratified_folds(prepared, LABEL, k=k, seed=seed))
 
 
 def cross_fit(
@@ -101,7 +102,7 @@ def cross_fit(
     for p in parts[1:]:
         oof = oof.unionByName(p)
     # A union keeps every input's partitions; narrow it back without a shuffle.
-    oof = oof.coalesce(int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))).persist()
+    oof = materialize(oof.coalesce(int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     cls = apply_thresholds("pred", DEFAULT_CUTS) if cls_rule == "cuts" else round_to_class("pred")
     scores = metrics.score_groups(oof.withColumn("cls", cls), LABEL, "pred", "cls", ["model", "fold"]).persist()

@@ -19,7 +19,7 @@ from circadia.operators.relational import attach_features, join_coverage
 from circadia.plans import subjects as subject_plans
 from circadia.plans.tables import series, table_path
 from circadia.schemas import SERIES_FEATURES, SERIES_SCHEMA
-from circadia.session import ensure_checkpoint_dir, scratch_path
+from circadia.session import materialize, scratch_path
 from circadia.sources.series import first_subjects, read_series, union_series
 from circadia.sources.tables import require_columns, write_table_csv
 
@@ -54,17 +54,6 @@ def run_series_features(spark: SparkSession, input_path: str, output_path: str)
 # --- feature cleaning --------------------------------------------------------
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table (one row per participant) to the shared checkpoint folder once.
-
-    Later statistics and joins read the checkpoint instead of rescanning the
-    epochs, and the lineage is cut, so a lost executor costs a re-read of
-    this table, not a recomputation from the raw epochs.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def clean_features(features: DataFrame, threshold: float = 0.3, columns: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Drop feature columns with null share strictly above ``threshold``, fill the rest with means.
 

@@ -47,9 +47,11 @@ def fit_training_imputer(spark: SparkSession, subjects: DataFrame, dictionary_ty
 
 
 def impute_with_training_means_job(spark: SparkSession, tables: str, save_to: str | None = None) -> DataFrame:
+    """Fit fill values on labelled training rows, save them (column, rule, value), apply to new participants."""
+    from circadia.session import scratch_path
+
     imputer = fit_training_imputer(spark, table(spark, tables, "subjects"), dictionary(spark, tables))
-    if save_to:
-        imputer.save(spark, save_to)
+    imputer.save(spark, save_to or scratch_path(spark, "training-fills"))
     return imputer.apply(cl.drop_leaky_columns(table(spark, tables, "new_subjects")))
 
 

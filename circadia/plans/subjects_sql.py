@@ -2,7 +2,7 @@
 
 They are written against views named after the tables (``subjects``,
 ``new_subjects``, ``field_dictionary``, ``actigraphy``, ``actigraphy_new``)
-and are used by the tests as independent reference results.
+and are used by the tests as independent statements of the expected results.
 """
 
 from __future__ import annotations

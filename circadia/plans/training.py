@@ -27,7 +27,7 @@ from circadia.operators.folds import class_weights
 from circadia.plans import sensor as sensor_plans
 from circadia.plans import subjects as subject_plans
 from circadia.plans.tables import table
-from circadia.session import scratch_path
+from circadia.session import materialize, scratch_path
 from circadia.sources import scores as score_store
 from circadia.sources.tables import require_columns, write_table_csv
 
@@ -84,6 +84,12 @@ def train(
     root = scratch_path(spark, "models")
     save_bundle(spark, bundle, root)
     score_store.write_scores(score_store.to_long(cf.scores, ["rmse", "accuracy", "qwk"]), f"{root}/scores")
+    if stack is not None:
+        meta_scores = [(stack.name, 0, k, float(v) if v is not None else None) for k, v in stack.scores.items()]
+        score_store.write_scores(spark.createDataFrame(meta_scores, score_store.SCORE_SCHEMA), f"{root}/meta_scores")
+        est = stack.model.stages[-1]
+        weights = est.coefficients.toArray() if hasattr(est, "coefficients") else est.featureImportances.toArray()
+        print(f"meta model {stack.name}: " + ", ".join(f"{n}={w:.4f}" for n, w in zip(stack.inputs, weights)))
     trained = Trained(prepared, features, cf, stack, bundle, root)
     _CROSS_FITS[key] = trained
     return trained
@@ -201,6 +207,20 @@ def single_model_scoring_job(spark: SparkSession, tables: str, model: str = "gbt
     return out
 
 
+def run_single_model_scoring(
+    spark: SparkSession, model_dir: str, new_subjects_path: str, dictionary_path: str | None, output_path: str, model: str = "gbt"
+) -> DataFrame:
+    """Entry point: one base model's fold models from a saved bundle score new participants (header CSV)."""
+    from circadia.sources.tables import dictionary_map, read_table
+
+    bundle = load_bundle(spark, model_dir, required=[model])
+    prepared, _ = cl.prepare_subjects(read_table(spark, new_subjects_path), dictionary_map(spark, dictionary_path))
+    out, cuts = predict_single(cl.align_columns(cl.ensure_id(prepared), bundle.train_columns), bundle, model)
+    print(f"cuts used for {model}: {cuts}")
+    write_table_csv(out, output_path)
+    return out
+
+
 def stack_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
     t = train(spark, tables)
     return predict_stack(_new_aligned(spark, tables, t.bundle), t.bundle)
@@ -217,12 +237,28 @@ def run_stack_scoring(spark: SparkSession, model_dir: str, new_subjects_path: st
     return out
 
 
-def new_subject_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Train with sensor features attached, score new participants with their own sensor features."""
+def new_subject_scoring_job(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Train with sensor features attached, score new participants with their own sensor features.
+
+    Writes the training table, the aligned scoring table and the predictions
+    (header CSV) next to the saved model bundle.
+    """
     t = train(spark, tables, with_sensor=True)
     new_table = sensor_plans.new_subject_feature_table_full(spark, tables)
     aligned = cl.align_columns(cl.ensure_id(new_table), t.bundle.train_columns)
-    return predict_stack(aligned, t.bundle)
+    out = predict_stack(aligned, t.bundle)
+    root = output_dir or t.root
+    write_table_csv(t.prepared, os.path.join(root, "training_table"))
+    write_table_csv(aligned, os.path.join(root, "scoring_table"))
+    write_table_csv(out, os.path.join(root, "predictions"))
+    return out
+
+
+def run_new_subject_scoring(spark: SparkSession, tables: str, output_dir: str) -> DataFrame:
+    """Entry point: folder of tables in, training/scoring tables, models and predictions out."""
+    t = train(spark, tables, with_sensor=True)
+    save_bundle(spark, t.bundle, os.path.join(output_dir, "models"))
+    return new_subject_scoring_job(spark, tables, output_dir)
 
 
 def model_store_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -316,14 +352,20 @@ def classifier_cross_fit(spark: SparkSession, tables: str, balanced: bool = True
 
     out = out.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = out.join(folded.select("id", LABEL), "id").withColumn("cls", argmax_class(["p0", "p1", "p2", "p3"]))
-    return out.persist(), folded
+    return materialize(out), folded
+
+
+def classifier_reports(out: DataFrame, root: str) -> None:
+    """Accuracy and kappa per (model, fold) with their mean and spread, and confusion counts per model."""
+    scores = metrics.score_groups(out.withColumn("_p", F.col("cls").cast("double")), LABEL, "_p", "cls", ["model", "fold"])
+    write_table_csv(scores.select("model", "fold", "rows", "accuracy", "qwk"), os.path.join(root, "fold_scores"))
+    write_table_csv(metrics.cv_summary(scores, ("accuracy", "qwk")), os.path.join(root, "score_summary"))
+    write_table_csv(metrics.confusion_matrix(out, LABEL, "cls", ["model"]), os.path.join(root, "confusion"))
 
 
 def classifier_cross_fit_job(spark: SparkSession, tables: str) -> DataFrame:
     out, _ = classifier_cross_fit(spark, tables)
-    scores = metrics.score_groups(out.withColumn("_p", F.col("cls").cast("double")), LABEL, "_p", "cls", ["model", "fold"])
-    for r in metrics.cv_summary(scores, ("accuracy", "qwk")).collect():
-        print(f"{r['model']} {r['metric']}: mean {r['mean']}, std {r['std']}")
+    classifier_reports(out, scratch_path(spark, "classifier-reports"))
     return out.select("id", "model", "fold", "cls", F.col(LABEL).cast("double"))
 
 
@@ -340,13 +382,27 @@ def soft_vote_ensemble_training_job(spark: SparkSession, tables: str) -> DataFra
     for _, f in frames[1:]:
         joined = joined.join(f, "id")
     vote = ensemble.soft_vote(joined, [[f"{k}_p{c}" for c in range(4)] for k, _ in frames])
+    vote = materialize(vote)
+    labelled = vote.join(plain.where(F.col("model") == "gbt_classifier").select("id", LABEL), "id")
+    s = metrics.score_groups(labelled.withColumn("_g", F.lit("soft_vote")).withColumn("_p", F.col("cls").cast("double")), LABEL, "_p", "cls", ["_g"])
+    r = s.collect()[0]
+    print(f"soft vote: accuracy {r['accuracy']}, kappa {r['qwk']}")
     return vote
 
 
 def regression_cross_fit_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Unweighted cross-fit, classes by clipped half-even rounding."""
+    """Unweighted cross-fit, classes by clipped half-even rounding, and a fold-by-fold report for new participants."""
     prepared, names = _labelled_features(spark, tables)
     cf = cross_fit(prepared, names, DEFAULT_BASE_MODELS, weighted=False, cls_rule="round")
+    root = scratch_path(spark, "regression-cross-fit")
+    train_cols = [c for c in prepared.columns if c not in ("id", LABEL)]
+    aligned = cl.align_columns(cl.ensure_id(subject_plans.new_subject_prep_job(spark, tables)), train_cols)
+    for model in DEFAULT_BASE_MODELS:
+        folds = {f: m for (name, f), m in cf.models.items() if name == model}
+        for f, m in folds.items():
+            m.write().overwrite().save(f"{root}/models/{model}/fold={f}")
+        scored, cols = score_folds(aligned, folds, model)
+        write_table_csv(ensemble.fold_report(scored, cols), os.path.join(root, f"fold_report_{model}"))
     return cf.oof.select("id", "model", "fold", "pred", round_to_class("pred").alias("cls"))
 
 
@@ -376,3 +432,18 @@ def stratified_folds_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def apply_meta_cuts(df: DataFrame, cuts) -> DataFrame:
     return df.withColumn("sii_rounded", apply_thresholds("sii", cuts))
+
+
+def run_equal_frequency_classes(spark: SparkSession, input_path: str, output_path: str, score: str = "sii_raw") -> DataFrame:
+    """Entry point: raw scores (id, sii_raw) in, quartile classes out as header CSV, rows per class reported."""
+    from circadia.operators.ranking import equal_frequency_classes, ordinal_rank
+    from circadia.sources.tables import read_table
+
+    scores = read_table(spark, input_path)
+    require_columns(scores, ["id", score], "score table")
+    n = scores.where(F.col(score).isNotNull()).count()
+    out = equal_frequency_classes(ordinal_rank(scores, score, "id"), n).select("id", score, "sii_mapped")
+    write_table_csv(out, output_path)
+    for r in out.groupBy("sii_mapped").count().orderBy("sii_mapped").collect():
+        print(f"class {r['sii_mapped']}: {r['count']} rows")
+    return out

@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint root for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write a small derived table (one row per participant, or per participant and model) once.
+
+    The checkpoint lands in the shared checkpoint folder: later statistics and
+    joins read it instead of recomputing its inputs, query plans stay short,
+    and a lost executor costs a re-read of this table, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

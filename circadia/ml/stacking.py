@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circadia.functions.ordinal import DEFAULT_CUTS, apply_thresholds, threshold_margin
-from circadia.ml.estimators import LABEL_COL, fit_regressor
+from circadia.ml.estimators import fit_regressor
 from circadia.ml.linear import LINEAR_KINDS, fit_linear
 from circadia.ml.presets import FOREST_META, GBT_META
 from circadia.ml.store import Bundle
@@ -128,6 +128,3 @@ def predict_stack(df: DataFrame, bundle: Bundle, id_col: str = "id") -> DataFram
     cuts = tuple(bundle.meta_cuts or DEFAULT_CUTS)
     return pred.select(id_col, F.col("pred").alias("sii"), apply_thresholds("pred", cuts).alias("sii_rounded"))
 
-
-def drop_label(df: DataFrame) -> DataFrame:
-    return df.drop(LABEL_COL)

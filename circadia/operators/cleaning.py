@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from circadia.operators.profiling import is_missing, q
 
@@ -286,6 +286,3 @@ def cleaning_audit(before: DataFrame, after: DataFrame, imputed_columns: int) ->
         "columns_dropped int, columns_imputed int, nulls_left bigint",
     )
 
-
-def is_integral(dtype: DataType) -> bool:
-    return isinstance(dtype, IntegralType)

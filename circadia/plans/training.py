@@ -430,9 +430,6 @@ def stratified_folds_job(spark: SparkSession, tables: str) -> DataFrame:
     return stratified_folds(table(spark, tables, "subjects"), LABEL).select("id", F.col(LABEL).cast("double"), "fold")
 
 
-def apply_meta_cuts(df: DataFrame, cuts) -> DataFrame:
-    return df.withColumn("sii_rounded", apply_thresholds("sii", cuts))
-
 
 def run_equal_frequency_classes(spark: SparkSession, input_path: str, output_path: str, score: str = "sii_raw") -> DataFrame:
     """Entry point: raw scores (id, sii_raw) in, quartile classes out as header CSV, rows per class reported."""

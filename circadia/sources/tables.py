@@ -6,23 +6,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from circadia.functions.columns import missing_to_null
 
 NA_TOKEN = "NA"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None, text_columns: tuple[str, ...] = ("id",)) -> DataFrame:
     """Read a participant-level table from Parquet or a header CSV.
 
-    CSV types are inferred only when no schema is given; the token ``NA`` and
-    empty fields are read as null, and NaN in double columns becomes null.
+    CSV types are inferred only when no schema is given, and ``text_columns``
+    (the id) are always read as text, so '00012345' keeps its leading zeros.
+    The token ``NA`` and empty fields are read as null, and NaN in double
+    columns becomes null.
     """
     if path.endswith(".csv") or (os.path.isdir(path) and _is_csv_folder(path)):
         reader = spark.read.option("header", True).option("nullValue", NA_TOKEN).option("nanValue", "NaN")
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        df = reader.csv(path)
+        if schema is None:
+            inferred = reader.option("inferSchema", True).csv(path).schema
+            schema = StructType(
+                [StructField(f.name, StringType(), True) if f.name in text_columns else f for f in inferred.fields]
+            )
+        df = reader.schema(schema).csv(path)
     else:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -70,17 +76,18 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     empty = spark.createDataFrame([], "Field string, Type string")
     try:
         if path.endswith(".csv"):
+            # CSV has no row-index metadata; a dictionary file is a few
+            # kilobytes read in one split, where the generated id follows
+            # the file's line order.
             raw = spark.read.option("header", True).csv(path)
+            row = F.monotonically_increasing_id()
         else:
             raw = spark.read.parquet(path)
+            row = F.col("_metadata.row_index")
         if "Field" not in raw.columns or "Type" not in raw.columns:
             return empty
-        d = raw.select(
-            "Field",
-            "Type",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
+        d = raw.select("Field", "Type", F.col("_metadata.file_path").alias("_file"), row.alias("_row"))
+        d.schema
     except Exception:
         return empty
     w = Window.partitionBy("Field").orderBy(F.col("_file").desc(), F.col("_row").desc())

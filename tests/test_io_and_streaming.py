@@ -116,3 +116,15 @@ def test_missingness_stream_counts(spark, sf_dir):
     total = read_series(spark, os.path.join(sf_dir, "actigraphy.parquet")).count()
     assert len(rows) == 11 and all(r.total == total for r in rows.values())
     assert rows["id"].missing == 0
+
+
+def test_csv_participant_ids_stay_text(spark, out_dir):
+    from circadia.sources.tables import read_table
+
+    path = os.path.join(out_dir, "subjects.csv")
+    with open(path, "w") as fh:
+        fh.write("id,age,sii\n00012345,9,NA\n0a0b0c0d,12,2\n")
+    df = read_table(spark, path)
+    assert dict(df.dtypes)["id"] == "string" and dict(df.dtypes)["age"] == "int"
+    assert sorted(r.id for r in df.collect()) == ["00012345", "0a0b0c0d"]
+    assert df.where("sii is null").count() == 1

@@ -126,3 +126,10 @@ def test_most_incomplete_rows_is_a_top_k(spark, sf_dir):
     kept = {r.id for r in top}
     assert len(top) == 5
     assert min(r.percent for r in top) >= max(p for i, p in rest if i not in kept)
+
+
+def test_dictionary_from_csv_keeps_stored_order(spark, tmp_path):
+    path = tmp_path / "dictionary.csv"
+    path.write_text("Instrument,Field,Description,Type\nA,x,first,float\nA,y,other,str\nA,x,corrected,int\n")
+    d = {r.Field: r.Type for r in read_dictionary(spark, str(path)).collect()}
+    assert d == {"x": "int", "y": "str"}

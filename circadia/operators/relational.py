@@ -42,6 +42,11 @@ def attach_features(subjects: DataFrame, features: DataFrame, on: str = "id", de
     return left.join(right, on=on, how="left")
 
 
+def combine_feature_sets(a: DataFrame, b: DataFrame, on: str = "id") -> DataFrame:
+    """Inner 1:1 join of two per-participant feature families (each one row per key)."""
+    return dedupe_first(a, on).join(dedupe_first(b, on), on=on, how="inner")
+
+
 def join_coverage(joined: DataFrame, columns: list[str]) -> DataFrame:
     """Rows left without each attached column, from one aggregate."""
     stats = joined.agg(

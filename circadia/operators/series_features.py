@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circadia.functions.columns import hour_of_day, missing_to_null, minutes_from_epochs
+from circadia.functions.rhythm import least_active_window, most_active_window, relative_amplitude
 from circadia.schemas import BEHAVIOUR_FEATURES, RHYTHM_FEATURES, SERIES_FEATURES
 
 HOURS = 24
@@ -110,26 +111,11 @@ def _profile_slots() -> list[Column]:
     ]
 
 
-def _ring_windows(slots: list[Column], width: int) -> list[Column]:
-    """Means of every run of ``width`` consecutive slots around the 24-hour ring.
-
-    A window containing a null slot is null, and ``least``/``greatest`` skip
-    nulls, so such windows drop out of L5 and M10.
-    """
-    windows = []
-    for start in range(HOURS):
-        total = slots[start % HOURS]
-        for k in range(1, width):
-            total = total + slots[(start + k) % HOURS]
-        windows.append(total / F.lit(float(width)))
-    return windows
-
-
 def _finish(agg: DataFrame, cfg: FeatureConfig) -> DataFrame:
     """Derive the fourteen features from one aggregate row per participant."""
     slots = _profile_slots()
-    l5 = F.least(*_ring_windows(slots, cfg.least_window))
-    m10 = F.greatest(*_ring_windows(slots, cfg.most_window))
+    l5 = least_active_window(slots, cfg.least_window)
+    m10 = most_active_window(slots, cfg.most_window)
     worn_rows = F.col("_worn_rows")
     has_worn = worn_rows > F.lit(0)
     isd = F.col("_indoor_sedentary")
@@ -154,8 +140,7 @@ def _finish(agg: DataFrame, cfg: FeatureConfig) -> DataFrame:
         .alias("Gaming_Micro_Movement_Ratio"),
         (ism / (oam + F.lit(1.0))).alias("Screen_Obsession_Index"),
     )
-    total = F.col("M10") + F.col("L5")
-    ra = F.when(total > F.lit(0.0), (F.col("M10") - F.col("L5")) / total).otherwise(F.lit(0.0))
+    ra = relative_amplitude(F.col("L5"), F.col("M10"))
     out = []
     for name in SERIES_FEATURES:
         value = ra if name == "RA" else F.col(name)

@@ -22,7 +22,7 @@ def spark():
     # Tests run on one machine without a cluster-provided checkpoint folder;
     # only then do they name one of their own.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="circadia-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="circadia-ckpt-"))
     yield session
 
 

@@ -114,3 +114,17 @@ def test_result_independent_of_partitioning(spark, series):
 
 def test_wear_days_match_sql(spark, series, sf_dir):
     assert_matches_sql(sf.wear_days(series), sf_dir, sf.WEAR_DAYS_SQL)
+
+
+def test_rhythm_joined_with_behaviour_equals_all_features_of_worn_ids(spark, series):
+    from circadia.operators.relational import combine_feature_sets
+
+    joined = combine_feature_sets(sf.rhythm_features(series), sf.behaviour_features(series))
+    full = sf.series_features(series).where(F.col("L5").isNotNull() | F.col("Indoor_Sedentary_Ratio").isNotNull())
+    a = sorted(map(tuple, joined.select(*full.columns).collect()))
+    b = sorted(map(tuple, full.collect()))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[0] == y[0]
+        for u, v in zip(x[1:], y[1:]):
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12)

@@ -136,3 +136,37 @@ SELECT id, step, relative_date_pciat + (time_of_day / 1e9) / 3600 / 24 AS real_t
        (time_of_day / 1e9) / 3600 AS hour, enmo, anglez, light, non_wear_flag, time_of_day
 FROM actigraphy
 """
+
+# Numeric participant columns: everything but the id, the label, the season
+# columns and the free-typed site name.
+_NUMERIC = "COLUMNS(lambda c: c NOT LIKE '%season' AND c NOT IN ('id', 'sii', 'basic_demos_enroll_site'))"
+
+DROP_SPARSE_COLUMNS_SQL = """
+SELECT "column", null_share, null_share > 0.3 AS dropped
+FROM (UNPIVOT (SELECT (count(*) - count(COLUMNS(* EXCLUDE id)))::DOUBLE / count(*) FROM subjects)
+      ON COLUMNS(*) INTO NAME "column" VALUE null_share)
+"""
+
+# Values are wrapped in one-element lists so that UNPIVOT keeps null means.
+MEAN_IMPUTATION_SQL = f"""
+WITH m AS (
+  SELECT "column", v[1] AS fill_value
+  FROM (UNPIVOT (SELECT [avg({_NUMERIC})::DOUBLE] FROM subjects) ON COLUMNS(*) INTO NAME "column" VALUE v)
+),
+n AS (
+  SELECT "column", v[1] AS nulls
+  FROM (UNPIVOT (SELECT [count(*) - count({_NUMERIC})] FROM subjects) ON COLUMNS(*) INTO NAME "column" VALUE v)
+)
+SELECT m."column", m.fill_value, CASE WHEN m.fill_value IS NULL THEN 0 ELSE n.nulls END AS filled
+FROM m JOIN n USING ("column")
+"""
+
+ALIGN_NEW_COLUMNS_SQL = f"SELECT id, {_KEPT} FROM new_subjects"
+
+IMPUTE_WITH_TRAINING_MEANS_SQL = (
+    f"WITH {_DICTIONARY}, train AS (SELECT * FROM subjects WHERE sii IS NOT NULL) SELECT id, "
+    + ", ".join(_filled(c, k, "train") for c, k in KEPT_SUBJECT_COLUMNS)
+    + " FROM new_subjects"
+)
+
+SUBJECT_MISSINGNESS_REPORT_SQL = COLUMN_MISSINGNESS_SQL

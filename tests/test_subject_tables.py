@@ -23,6 +23,11 @@ from circadia.sources.tables import READ_DICTIONARY_SQL, read_dictionary
         (jobs.row_missingness_summary_job, sql.ROW_MISSINGNESS_SUMMARY_SQL),
         (jobs.label_class_counts_job, sql.LABEL_CLASS_COUNTS_SQL),
         (jobs.read_dictionary_job, READ_DICTIONARY_SQL),
+        (jobs.subject_missingness_report_job, sql.SUBJECT_MISSINGNESS_REPORT_SQL),
+        (jobs.drop_sparse_columns_job, sql.DROP_SPARSE_COLUMNS_SQL),
+        (jobs.mean_imputation_job, sql.MEAN_IMPUTATION_SQL),
+        (jobs.align_new_columns_job, sql.ALIGN_NEW_COLUMNS_SQL),
+        (jobs.impute_with_training_means_job, sql.IMPUTE_WITH_TRAINING_MEANS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

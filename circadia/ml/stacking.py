@@ -128,3 +128,27 @@ def predict_stack(df: DataFrame, bundle: Bundle, id_col: str = "id") -> DataFram
     cuts = tuple(bundle.meta_cuts or DEFAULT_CUTS)
     return pred.select(id_col, F.col("pred").alias("sii"), apply_thresholds("pred", cuts).alias("sii_rounded"))
 
+
+
+def cross_fitted_stack_score(
+    wide: DataFrame, folds: DataFrame, base_names: list[str], meta: str = "ridge", mode: str = "chained", label: str = "sii"
+) -> dict[str, float]:
+    """Meta-model score measured on rows it was not fitted on.
+
+    For each fold k the meta model and its class cuts are fitted on the
+    out-of-fold table without fold k and applied to fold k; the held-out
+    predictions of all folds are scored together. The in-sample score of
+    ``fit_stack`` reuses the same rows for fitting, cutting and scoring.
+    """
+    data = wide.join(folds.select("id", "fold"), "id")
+    parts = []
+    for k in sorted(r["fold"] for r in data.select("fold").distinct().collect()):
+        st = fit_stack(data.where(F.col("fold") != k).drop("fold"), base_names, meta, mode, label)
+        held = stack_inputs(data.where(F.col("fold") == k), base_names, mode)
+        pred = meta_predict(st.model, held).select("id", F.col(label).cast("double").alias(label), "pred")
+        parts.append(pred.withColumn("cls", apply_thresholds("pred", st.cuts)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    s = metrics.score_groups(out.withColumn("_g", F.lit(meta)), label, "pred", "cls", ["_g"]).collect()[0]
+    return {"rmse": s["rmse"], "accuracy": s["accuracy"], "qwk": s["qwk"]}

@@ -190,6 +190,19 @@ def stack_meta_training_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(s.name, s.scores["rmse"], s.scores["accuracy"], s.scores["qwk"])], "meta_model string, rmse double, accuracy double, qwk double")
 
 
+def stack_cross_fitted_score_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Meta model scored on held-out folds of the out-of-fold table, beside its in-sample score."""
+    from circadia.ml.stacking import cross_fitted_stack_score
+
+    t = train(spark, tables)
+    wide = ensemble.oof_table(t.cf.oof, list(t.bundle.base))
+    held = cross_fitted_stack_score(wide, t.cf.folded, list(t.bundle.base), t.stack.name, t.stack.mode)
+    row = (t.stack.name, held["rmse"], held["accuracy"], held["qwk"], t.stack.scores["rmse"], t.stack.scores["qwk"])
+    return spark.createDataFrame(
+        [row], "meta_model string, rmse double, accuracy double, qwk double, in_sample_rmse double, in_sample_qwk double"
+    )
+
+
 def oof_wide(spark: SparkSession, tables: str) -> DataFrame:
     t = train(spark, tables)
     return ensemble.oof_table(t.cf.oof, list(t.bundle.base))

@@ -109,3 +109,23 @@ def series_timeline(series: DataFrame) -> DataFrame | None:
         "non_wear_flag",
         "time_of_day",
     )
+
+
+def feature_target_correlation(df: DataFrame, features: list[str], label: str = "sii") -> DataFrame:
+    """Pearson and Spearman correlation of the label with each feature, over rows with both values.
+
+    Spearman is the Pearson correlation of average ranks, ranked per feature
+    with the distributed group ranking (ties share their mean rank).
+    """
+    from circadia.operators.ranking import group_average_ranks
+    from circadia.session import materialize
+
+    long = materialize(feature_long(df, features, label))
+    rx = group_average_ranks(long, "feature", "x", "rx")
+    ry = group_average_ranks(long, "feature", "y", "ry")
+    ranked = long.join(rx, ["feature", "x"]).join(ry, ["feature", "y"])
+    return ranked.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.corr("x", "y").alias("pearson"),
+        F.corr("rx", "ry").alias("spearman"),
+    )

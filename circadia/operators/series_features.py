@@ -375,3 +375,13 @@ SELECT id, relative_date_pciat AS day, count(*) AS epochs,
        avg(CASE WHEN isnan(enmo) THEN NULL ELSE enmo END) FILTER (WHERE non_wear_flag = 0) AS worn_mean_enmo
 FROM actigraphy GROUP BY id, relative_date_pciat
 """
+
+FEATURE_TARGET_CORRELATION_SQL = _LABELLED_LONG + """,
+r AS (
+  SELECT feature, x, sii,
+         rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY feature ORDER BY sii) + (count(*) OVER (PARTITION BY feature, sii) - 1) / 2.0 AS ry
+  FROM long
+)
+SELECT feature, count(*) AS rows, corr(x, sii) AS pearson, corr(rx, ry) AS spearman FROM r GROUP BY feature
+"""

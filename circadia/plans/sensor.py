@@ -303,3 +303,10 @@ def univariate_trend_job(spark: SparkSession, tables: str) -> DataFrame:
     from circadia.schemas import BEHAVIOUR_FEATURES
 
     return univariate_trend(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)
+
+
+def feature_target_correlation_job(spark: SparkSession, tables: str) -> DataFrame:
+    from circadia.operators.explore import feature_target_correlation
+    from circadia.schemas import BEHAVIOUR_FEATURES
+
+    return feature_target_correlation(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)

@@ -168,3 +168,16 @@ def test_no_single_partition_window_in_rank_plan(spark):
     df = spark.range(100).select(F.col("id").cast("string").alias("id"), (F.col("id") % 3).cast("double").alias("s"))
     plan = ranking.ordinal_rank(df, "s", "id")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_group_average_ranks_with_ties_across_partitions(spark):
+    rng = random.Random(9)
+    rows = [(g, float(rng.randint(0, 20))) for g in ("a", "b", "c") for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {(r.g, r.v): r.rk for r in ranking.group_average_ranks(df, "g", "v", "rk").collect()}
+    for g in ("a", "b", "c"):
+        vals = sorted(v for gg, v in rows if gg == g)
+        for v in set(vals):
+            first = vals.index(v) + 1
+            last = len(vals) - vals[::-1].index(v)
+            assert got[(g, v)] == pytest.approx((first + last) / 2)

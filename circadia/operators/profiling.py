@@ -178,3 +178,35 @@ def series_missingness(frames: dict[str, DataFrame]) -> DataFrame:
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+
+
+def _column_stats(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+    """One row per column: mean, sample std and null share over ``df`` (one aggregate, then ``stack``)."""
+    agg = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.avg(q(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.stddev_samp(q(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)],
+        *[F.count_if(is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(columns)],
+    )
+    parts = ", ".join("'" + c.replace("'", "''") + f"', `m{i}`, `s{i}`, `n{i}`" for i, c in enumerate(columns))
+    long = agg.selectExpr("_rows", f"stack({len(columns)}, {parts}) as (column, m, s, n)")
+    return long.select(
+        "column",
+        F.col("m").alias(f"{prefix}_mean"),
+        F.col("s").alias(f"{prefix}_std"),
+        (F.col("n") / F.col("_rows")).alias(f"{prefix}_null_share"),
+    )
+
+
+def column_drift(train: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column, mean, spread and null share in two tables and the mean shift in training std units.
+
+    Each table is summarised by one aggregate; the two summaries (one row per
+    column each) are joined by column name.
+    """
+    a = _column_stats(train, columns, "train")
+    b = _column_stats(new, columns, "new").drop("new_std")
+    shift = F.when(F.col("train_std") > F.lit(0.0), (F.col("new_mean") - F.col("train_mean")) / F.col("train_std"))
+    return a.join(b, "column").select(
+        "column", "train_mean", "train_std", "train_null_share", "new_mean", "new_null_share", shift.alias("mean_shift")
+    )

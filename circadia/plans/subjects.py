@@ -147,3 +147,11 @@ def run_subject_prep(
 
 def run_new_subject_prep(spark: SparkSession, input_path: str, dictionary_path: str | None, output_path: str) -> DataFrame:
     return run_subject_prep(spark, input_path, dictionary_path, output_path, label_required=False)
+
+
+def subject_table_drift_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Numeric model columns: labelled training rows against all new participants."""
+    train = cl.drop_unlabeled(table(spark, tables, "subjects"), LABEL)
+    new = table(spark, tables, "new_subjects")
+    numeric = [c for c in pr.numeric_columns(cl.drop_leaky_columns(train), exclude=("id", LABEL)) if c in new.columns]
+    return pr.column_drift(train, new, numeric)

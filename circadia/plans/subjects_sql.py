@@ -170,3 +170,20 @@ IMPUTE_WITH_TRAINING_MEANS_SQL = (
 )
 
 SUBJECT_MISSINGNESS_REPORT_SQL = COLUMN_MISSINGNESS_SQL
+
+
+def _drift(c: str) -> str:
+    return (
+        f"SELECT '{c}' AS \"column\", (SELECT avg({c}) FROM train) AS train_mean, "
+        f"(SELECT stddev_samp({c}) FROM train) AS train_std, "
+        f"(SELECT (count(*) - count({c}))::DOUBLE / count(*) FROM train) AS train_null_share, "
+        f"(SELECT avg({c}) FROM new_subjects) AS new_mean, "
+        f"(SELECT (count(*) - count({c}))::DOUBLE / count(*) FROM new_subjects) AS new_null_share"
+    )
+
+
+SUBJECT_TABLE_DRIFT_SQL = (
+    "WITH train AS (SELECT * FROM subjects WHERE sii IS NOT NULL), d AS ("
+    + " UNION ALL ".join(_drift(c) for c, k in KEPT_SUBJECT_COLUMNS if k == "num")
+    + ") SELECT *, CASE WHEN train_std > 0 THEN (new_mean - train_mean) / train_std END AS mean_shift FROM d"
+)

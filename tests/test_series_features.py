@@ -128,3 +128,19 @@ def test_rhythm_joined_with_behaviour_equals_all_features_of_worn_ids(spark, ser
         assert x[0] == y[0]
         for u, v in zip(x[1:], y[1:]):
             assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def _scan_line(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return next(line for line in plan.splitlines() if "FileScan parquet" in line)
+
+
+def test_scan_reads_only_used_columns(spark, series):
+    scan = _scan_line(sf.series_features(series))
+    for unused in ("battery_voltage", "step", "quarter", "relative_date_pciat"):
+        assert unused not in scan.split("ReadSchema")[-1]
+
+
+def test_worn_filter_is_pushed_into_the_scan(spark, series):
+    scan = _scan_line(sf.rhythm_features(series))
+    assert "PushedFilters: [IsNotNull(non_wear_flag), EqualTo(non_wear_flag,0.0)]" in scan

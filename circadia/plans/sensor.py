@@ -17,7 +17,7 @@ from circadia.operators.explore import series_timeline
 from circadia.operators.profiling import series_missingness
 from circadia.operators.relational import attach_features, join_coverage
 from circadia.plans import subjects as subject_plans
-from circadia.plans.tables import series, table_path
+from circadia.plans.tables import series
 from circadia.schemas import SERIES_FEATURES, SERIES_SCHEMA
 from circadia.session import materialize, scratch_path
 from circadia.sources.series import first_subjects, read_series, union_series

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circadia.functions.ordinal import apply_thresholds, round_to_class
+from circadia.functions.ordinal import round_to_class
 from circadia.ml import diagnostics, estimators
 from circadia.ml.crossfit import CrossFit, cross_fit, fold_table
 from circadia.ml.design import design_matrix, feature_names

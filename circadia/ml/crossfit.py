@@ -58,8 +58,13 @@ def cross_fit(
     parallelism: int = 8,
     early_stopping: bool = True,
     cls_rule: str = "cuts",
+    presets: dict | None = None,
 ) -> CrossFit:
-    """Fit every chosen model on each fold's training split and predict its held-out fold."""
+    """Fit every chosen model on each fold's training split and predict its held-out fold.
+
+    ``presets`` maps model names to presets; names not in it use the base presets.
+    """
+    chosen = {**BASE_MODELS, **(presets or {})}
     folded = fold_table(prepared, k, seed)
     weights = class_weights(folded, LABEL, "fold", k, weight_power).collect() if weighted else []
     by_fold = {}
@@ -78,7 +83,7 @@ def cross_fit(
 
     def fit(task: tuple[str, int]):
         name, fold = task
-        preset = BASE_MODELS[name]
+        preset = chosen[name]
         train, valid = training(fold), folded.where(F.col("fold") == fold)
         wcol = WEIGHT_COL if weighted else None
         if isinstance(preset, BoostPreset) and early_stopping and preset.patience:

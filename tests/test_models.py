@@ -101,3 +101,34 @@ def test_design_matrix_has_the_fixed_feature_list(spark, sf_dir):
     assert names == feature_names(prepared) and len(names) == 29
     assert names[:2] == ["basic_demos_age", "basic_demos_sex"] and "basic_demos_enroll_site" not in names
     assert dm.count() == prepared.count() and dict(dm.dtypes)["features"] == "array<double>"
+
+
+def test_cross_fit_laws_on_many_rows(spark):
+    from circadia.ml.crossfit import cross_fit
+
+    # Made-up participants: the label follows x1 with noise; x2 is noise.
+    rng = random.Random(21)
+    rows = []
+    for i in range(600):
+        x1 = rng.uniform(0, 3)
+        y = float(min(3, max(0, round(x1 + rng.gauss(0, 0.5)))))
+        rows.append((f"{i:08x}", x1, rng.uniform(0, 1), y))
+    df = spark.createDataFrame(rows, "id string, x1 double, x2 double, sii double")
+    presets = {"gbt": BoostPreset("gbt", rounds=30, depth=3, patience=5), "forest": ForestPreset("forest", trees=20, depth=5)}
+    cf = cross_fit(df, ["x1", "x2"], ("gbt", "forest"), presets=presets, parallelism=4)
+    oof = cf.oof.toPandas()
+    assert len(oof) == 1200 and oof.groupby(["id", "model"]).size().max() == 1
+    folds = cf.folded.toPandas()
+    sizes = folds.groupby(["sii", "fold"]).size().unstack()
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    base = ((oof.sii - df.toPandas().sii.mean()) ** 2).mean() ** 0.5
+    scores = cf.scores.toPandas()
+    for model in ("gbt", "forest"):
+        part = oof[oof.model == model]
+        assert ((part.pred - part.sii) ** 2).mean() ** 0.5 < base
+        assert (scores[scores.model == model].qwk > 0).all()
+    # Every out-of-fold prediction comes from the fit that excluded the row's fold.
+    one = cf.folded.where("fold = 2")
+    again = cf.models[("forest", 2)].transform(one).select("id", "prediction").toPandas().set_index("id").prediction
+    got = oof[(oof.model == "forest") & (oof.fold == 2)].set_index("id").pred
+    assert (again.loc[got.index] == got).all()

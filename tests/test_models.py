@@ -132,3 +132,24 @@ def test_cross_fit_laws_on_many_rows(spark):
     again = cf.models[("forest", 2)].transform(one).select("id", "prediction").toPandas().set_index("id").prediction
     got = oof[(oof.model == "forest") & (oof.fold == 2)].set_index("id").pred
     assert (again.loc[got.index] == got).all()
+
+
+def test_stack_tuned_cuts_never_lose_to_default_cuts(spark, planted):
+    from circadia.ml.stacking import fit_stack
+
+    # Made-up base predictions: two noisy views of the label.
+    wide = planted.select("id", "sii", (F.col("x1") * 0.9).alias("a"), (F.col("x1") * 0.7 + F.col("x2")).alias("b"))
+    st = fit_stack(wide, ["a", "b"], "ridge")
+    assert st.scores["qwk"] >= st.scores["default_qwk"] - 1e-12
+    assert st.inputs == ["a", "b", "mean", "std", "min", "max"]
+    with pytest.raises(ValueError, match="c"):
+        fit_stack(wide, ["a", "c"], "ridge")
+
+
+def test_boosted_classifier_beats_majority_share(spark, planted):
+    model = estimators.fit_boosted_classifier(planted, ["x1", "x2"], "sii", BoostPreset("bc", rounds=10, depth=3))
+    probs = model.probabilities(planted).toPandas().set_index("id")
+    labels = planted.select("id", "sii").toPandas().set_index("id").sii.astype(int)
+    cls = probs[["p0", "p1", "p2", "p3"]].to_numpy().argmax(axis=1)
+    accuracy = (cls == labels.loc[probs.index].to_numpy()).mean()
+    assert accuracy >= labels.value_counts(normalize=True).max()

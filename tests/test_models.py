@@ -153,3 +153,10 @@ def test_boosted_classifier_beats_majority_share(spark, planted):
     cls = probs[["p0", "p1", "p2", "p3"]].to_numpy().argmax(axis=1)
     accuracy = (cls == labels.loc[probs.index].to_numpy()).mean()
     assert accuracy >= labels.value_counts(normalize=True).max()
+
+
+def test_failing_fold_model_is_skipped(spark, planted):
+    good = estimators.fit_regressor(planted, ["x1", "x2"], "sii", ForestPreset("f", trees=5, depth=3))
+    needs_x3 = estimators.fit_regressor(planted, ["x1", "x3"], "sii", ForestPreset("f", trees=5, depth=3))
+    scored, cols = score_folds(planted.select("id", "x1", "x2"), {1: good, 2: needs_x3}, "m")
+    assert cols == ["m_fold1"] and scored.count() == planted.count()

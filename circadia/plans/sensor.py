@@ -243,13 +243,6 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return ok.withColumn("errors", F.lit(bad.collect()[0]["errors"]).cast("long"))
 
 
-def series_ingest_audit_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Audit over the per-participant Parquet layout written from the epoch table."""
-    root = scratch_path(spark, "series-parquet")
-    series(spark, tables).hint("rebalance", "id").write.mode("overwrite").partitionBy("id").parquet(root)
-    return ingest_audit(spark, root)
-
-
 
 # --- streaming ----------------------------------------------------------------------
 

@@ -25,22 +25,27 @@ from circadia.sources.tables import require_columns, write_table_csv
 
 
 def series_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 14 sensor features per participant of the epoch table (every id, never-worn ids with nulls)."""
     return sf.series_features(series(spark, tables))
 
 
 def rhythm_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rhythm, night, moment and weekend features for participants with worn epochs."""
     return sf.rhythm_features(series(spark, tables))
 
 
 def behaviour_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Light-and-movement proxies for participants with worn epochs."""
     return sf.behaviour_features(series(spark, tables))
 
 
 def hourly_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Average-day profile: 24 rows per participant with worn epochs."""
     return sf.hourly_profile(series(spark, tables))
 
 
 def wear_days_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Epochs, worn epochs, worn hours and mean worn movement per participant and relative day."""
     return sf.wear_days(series(spark, tables))
 
 
@@ -84,6 +89,7 @@ def clean_features(features: DataFrame, threshold: float = 0.3, columns: list[st
 
 
 def feature_cleaning_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sensor features with mostly-missing columns dropped and remaining gaps filled with means."""
     return clean_features(materialize(series_features_job(spark, tables)))[0]
 
 
@@ -111,6 +117,7 @@ def feature_table(spark: SparkSession, epochs: DataFrame, prepared: DataFrame) -
 
 
 def series_feature_table_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepared labelled participants with their cleaned sensor features attached by id."""
     prepared = subject_plans.subject_prep_job(spark, tables)
     joined, _, attached = feature_table(spark, series(spark, tables), prepared)
     return joined.select("id", "sii", *attached)
@@ -134,6 +141,7 @@ def run_series_feature_table(
 
 
 def join_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per attached feature column: participants of the joined table left without it."""
     prepared = subject_plans.subject_prep_job(spark, tables)
     joined, _, attached = feature_table(spark, series(spark, tables), prepared)
     return join_coverage(joined, attached)
@@ -167,6 +175,7 @@ def run_new_subject_feature_table(
 
 
 def series_missingness_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing count and percent per column over both epoch tables together."""
     frames = {name: series(spark, tables, name) for name in ("actigraphy", "actigraphy_new")}
     return series_missingness(frames)
 
@@ -182,14 +191,17 @@ def run_series_missingness(spark: SparkSession, input_paths: list[str], output_p
 
 
 def series_timeline_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every epoch on a continuous day axis with its raw signals."""
     return series_timeline(series(spark, tables))
 
 
 def series_union_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Both epoch tables stacked by column name with their source."""
     return union_series({name: series(spark, tables, name) for name in ("actigraphy", "actigraphy_new")})
 
 
 def first_subjects_series_job(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    """Every epoch of the n smallest participant ids (text order)."""
     return first_subjects(series(spark, tables), n)
 
 
@@ -209,12 +221,14 @@ def series_to_csv(epochs: DataFrame, output_dir: str) -> DataFrame:
 
 
 def series_transcode_csv_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes per-participant CSV folders under the shared scratch area; rows written per id."""
     out = scratch_path(spark, "series-csv")
     counts = series_to_csv(series(spark, tables), out)
     return counts
 
 
 def run_series_transcode_csv(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Entry point: epochs in, one id=<id> CSV folder per participant out."""
     return series_to_csv(read_series(spark, input_path), output_dir)
 
 
@@ -278,6 +292,7 @@ def labelled_behaviour(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def binned_target_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean label per equal-width bin of each behaviour feature with many distinct values."""
     from circadia.operators.explore import binned_target_profile
     from circadia.schemas import BEHAVIOUR_FEATURES
 
@@ -285,6 +300,7 @@ def binned_target_profile_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def target_by_value_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean label per distinct value of each behaviour feature with few distinct values."""
     from circadia.operators.explore import target_by_value
     from circadia.schemas import BEHAVIOUR_FEATURES
 
@@ -292,6 +308,7 @@ def target_by_value_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def univariate_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares line of the label on each behaviour feature at 100 points."""
     from circadia.operators.explore import univariate_trend
     from circadia.schemas import BEHAVIOUR_FEATURES
 
@@ -299,6 +316,7 @@ def univariate_trend_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feature_target_correlation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson and Spearman correlation of the label with each behaviour feature."""
     from circadia.operators.explore import feature_target_correlation
     from circadia.schemas import BEHAVIOUR_FEATURES
 

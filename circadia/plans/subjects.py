@@ -19,6 +19,7 @@ LABEL = "sii"
 
 
 def dictionary(spark: SparkSession, tables: str) -> dict[str, str | None]:
+    """Field -> Type map of the folder's data dictionary."""
     return dictionary_map(spark, table_path(tables, "field_dictionary"))
 
 
@@ -28,10 +29,12 @@ def prepare(subjects: DataFrame, dictionary_types: dict[str, str | None], impute
 
 
 def subject_prep_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled participants after column drops and dictionary-driven imputation."""
     return prepare(table(spark, tables, "subjects"), dictionary(spark, tables))[0]
 
 
 def subject_prep_no_impute_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled participants after column drops, gaps left as they are."""
     return prepare(table(spark, tables, "subjects"), {}, impute=False, strict=True)[0]
 
 
@@ -56,18 +59,22 @@ def impute_with_training_means_job(spark: SparkSession, tables: str, save_to: st
 
 
 def read_dictionary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The data dictionary as Field -> Type rows, the later entry winning."""
     return read_dictionary(spark, table_path(tables, "field_dictionary"))
 
 
 def drop_leaky_columns_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every participant without season, questionnaire and listed body-composition columns."""
     return cl.drop_leaky_columns(table(spark, tables, "subjects"))
 
 
 def drop_sparse_columns_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Null share per column and whether it is above the 0.3 threshold."""
     return cl.drop_sparse_columns(table(spark, tables, "subjects"))[0]
 
 
 def mean_imputation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per numeric column: the mean used as fill value and the gaps it fills."""
     return cl.impute_mean(table(spark, tables, "subjects"))[0]
 
 
@@ -77,45 +84,55 @@ def training_columns(subjects: DataFrame) -> list[str]:
 
 
 def align_new_columns_job(spark: SparkSession, tables: str) -> DataFrame:
+    """New participants with exactly the training columns in training order."""
     cols = training_columns(table(spark, tables, "subjects"))
     return cl.align_columns(table(spark, tables, "new_subjects"), cols)
 
 
 def column_missingness_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Percent missing per participant column that has gaps."""
     return pr.column_missingness(table(spark, tables, "subjects"))
 
 
 def row_missingness_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Percent missing per participant row."""
     return pr.row_missingness(table(spark, tables, "subjects"))
 
 
 def row_missingness_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Distribution summary of per-row missing percentages."""
     return pr.row_missingness_summary(table(spark, tables, "subjects"))
 
 
 def most_incomplete_rows_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 participants with the highest missing share."""
     return pr.most_incomplete_rows(table(spark, tables, "subjects"))
 
 
 def label_class_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Participants per severity class."""
     return pr.class_counts(table(spark, tables, "subjects"), LABEL)
 
 
 def row_missingness_quantiles_approx_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quartiles of per-row missing percentages."""
     return pr.row_missingness_quantiles_approx(table(spark, tables, "subjects"))
 
 
 def feature_distinct_counts_approx_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct values per column, exact for small counts."""
     return pr.distinct_counts_approx(table(spark, tables, "subjects"))
 
 
 def cleaning_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and columns before and after cleaning, columns imputed and gaps left."""
     subjects = table(spark, tables, "subjects")
     prepared, imputer = prepare(subjects, dictionary(spark, tables))
     return cl.cleaning_audit(subjects, prepared, len(imputer.fills) if imputer else 0)
 
 
 def subject_missingness_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The per-column part of the missing-value report (side reports via the run_ entry point)."""
     return pr.column_missingness(table(spark, tables, "subjects"))
 
 

@@ -99,6 +99,7 @@ def train(
 
 
 def design_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
+    """id, label and the numeric feature values (array) of prepared labelled participants."""
     return design_matrix(subject_plans.subject_prep_job(spark, tables))[0]
 
 
@@ -116,6 +117,7 @@ def boosted_regressor_fit_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_regressor_fit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """In-sample predictions of a 200-tree, depth-8 forest over all labelled rows (model saved)."""
     prepared, names = _labelled_features(spark, tables)
     model = estimators.fit_regressor(prepared, names, LABEL, FOREST_BASE)
     model.write().overwrite().save(scratch_path(spark, "forest-regressor"))
@@ -129,6 +131,7 @@ def _class_table(probs: DataFrame) -> DataFrame:
 
 
 def boosted_classifier_fit_job(spark: SparkSession, tables: str, balanced: bool = False) -> DataFrame:
+    """In-sample class probabilities and class of one-against-rest boosters (models saved)."""
     prepared, names = _labelled_features(spark, tables)
     data = estimators.balanced_weights(prepared, LABEL, 1.0) if balanced else prepared
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -142,6 +145,7 @@ def boosted_classifier_fit_job(spark: SparkSession, tables: str, balanced: bool
 
 
 def forest_classifier_fit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """In-sample class probabilities and class of a class-balanced forest (model saved)."""
     prepared, names = _labelled_features(spark, tables)
     data = estimators.balanced_weights(prepared, LABEL, 1.0)
     model = estimators.fit_forest_classifier(data, names, LABEL, FOREST_CLASSIFIER, estimators.WEIGHT_COL)
@@ -168,6 +172,7 @@ def early_stopped_boosting_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def base_model_cross_fit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Out-of-fold prediction of every base model for every labelled participant."""
     t = train(spark, tables)
     return t.cf.oof.select("id", "model", "fold", "pred", "sii")
 
@@ -185,6 +190,7 @@ def run_base_model_cross_fit(spark: SparkSession, tables: str, output_dir: str)
 
 
 def stack_meta_training_job(spark: SparkSession, tables: str) -> DataFrame:
+    """In-sample RMSE, accuracy and kappa of the meta model with its fitted cuts."""
     t = train(spark, tables)
     s = t.stack
     return spark.createDataFrame([(s.name, s.scores["rmse"], s.scores["accuracy"], s.scores["qwk"])], "meta_model string, rmse double, accuracy double, qwk double")
@@ -204,6 +210,7 @@ def stack_cross_fitted_score_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def oof_wide(spark: SparkSession, tables: str) -> DataFrame:
+    """Out-of-fold predictions pivoted to one column per base model beside the label."""
     t = train(spark, tables)
     return ensemble.oof_table(t.cf.oof, list(t.bundle.base))
 
@@ -235,6 +242,7 @@ def run_single_model_scoring(
 
 
 def stack_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stacked-ensemble scores and classes of the prepared, aligned new participants."""
     t = train(spark, tables)
     return predict_stack(_new_aligned(spark, tables, t.bundle), t.bundle)
 
@@ -275,6 +283,7 @@ def run_new_subject_scoring(spark: SparkSession, tables: str, output_dir: str) -
 
 
 def model_store_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Fold-model predictions before saving and after loading the bundle back."""
     t = train(spark, tables)
     aligned = _new_aligned(spark, tables, t.bundle)
     loaded = load_bundle(spark, t.root, required=list(t.bundle.base))
@@ -295,6 +304,7 @@ def model_store_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_importance_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fold model and the meta model: importance of each feature."""
     t = train(spark, tables)
     models = dict(t.cf.models)
     features = {k: t.features for k in models}
@@ -305,16 +315,19 @@ def model_importance_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 most important features per fold model; all for the meta model."""
     return diagnostics.top_features(model_importance_job(spark, tables))
 
 
 def permutation_importance_job(spark: SparkSession, tables: str, model: str = "gbt") -> DataFrame:
+    """Mean and spread of the score loss when one feature is permuted in held-out fold 1."""
     t = train(spark, tables)
     held = t.cf.folded.where(F.col("fold") == 1)
     return diagnostics.permutation_importance(t.cf.models[(model, 1)], held, t.features)
 
 
 def boosting_iteration_curve_job(spark: SparkSession, tables: str, model: str = "gbt") -> DataFrame:
+    """Held-out RMSE after each boosting round of every boosted fold model."""
     t = train(spark, tables)
     rows = []
     for (name, fold), pm in sorted(t.cf.models.items()):
@@ -324,6 +337,7 @@ def boosting_iteration_curve_job(spark: SparkSession, tables: str, model: str =
 
 
 def learning_curve_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Train and held-out accuracy of a forest classifier at growing training shares."""
     prepared, names = _labelled_features(spark, tables)
     return diagnostics.learning_curve(spark, fold_table(prepared), names)
 
@@ -377,6 +391,7 @@ def classifier_reports(out: DataFrame, root: str) -> None:
 
 
 def classifier_cross_fit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Out-of-fold class of boosted and forest classifiers, with score reports written."""
     out, _ = classifier_cross_fit(spark, tables)
     classifier_reports(out, scratch_path(spark, "classifier-reports"))
     return out.select("id", "model", "fold", "cls", F.col(LABEL).cast("double"))
@@ -427,17 +442,20 @@ def stacking_one_shot_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_folds_job(spark: SparkSession, tables: str, model: str = "gbt") -> DataFrame:
+    """One prediction column per available fold model of a base model for new participants."""
     t = train(spark, tables)
     scored, cols = score_folds(_new_aligned(spark, tables, t.bundle), t.bundle.base[model], model)
     return scored.select("id", *cols)
 
 
 def class_weights_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Softened class weights per fold's training split of the stratified folds."""
     prepared, _ = _labelled_features(spark, tables)
     return class_weights(fold_table(prepared), LABEL, "fold")
 
 
 def stratified_folds_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every labelled participant with its stratified fold (seed 42)."""
     from circadia.operators.folds import stratified_folds
 
     return stratified_folds(table(spark, tables, "subjects"), LABEL).select("id", F.col(LABEL).cast("double"), "fold")

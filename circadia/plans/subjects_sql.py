@@ -187,3 +187,18 @@ SUBJECT_TABLE_DRIFT_SQL = (
     + " UNION ALL ".join(_drift(c) for c, k in KEPT_SUBJECT_COLUMNS if k == "num")
     + ") SELECT *, CASE WHEN train_std > 0 THEN (new_mean - train_mean) / train_std END AS mean_shift FROM d"
 )
+
+_IMPUTED = " + ".join(f"CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END" for c, _ in KEPT_SUBJECT_COLUMNS)
+_LEFT = " + ".join(f"(count(*) - count({c}))" for c in ["id"] + [c for c, _ in KEPT_SUBJECT_COLUMNS] + ["sii"])
+
+CLEANING_AUDIT_SQL = f"""
+SELECT b.rows_before, a.rows_after, b.rows_before - a.rows_after AS rows_dropped,
+       b.columns_before, {len(KEPT_SUBJECT_COLUMNS) + 2} AS columns_after,
+       b.columns_before - {len(KEPT_SUBJECT_COLUMNS) + 2} AS columns_dropped,
+       i.columns_imputed, a.nulls_left
+FROM (SELECT count(*) AS rows_before,
+             CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'subjects') AS INTEGER) AS columns_before
+      FROM subjects) b,
+     (SELECT CAST({_IMPUTED} AS INTEGER) AS columns_imputed FROM subjects WHERE sii IS NOT NULL) i,
+     (SELECT count(*) AS rows_after, {_LEFT} AS nulls_left FROM ({SUBJECT_PREP_SQL})) a
+"""

@@ -29,6 +29,7 @@ from circadia.sources.tables import READ_DICTIONARY_SQL, read_dictionary
         (jobs.align_new_columns_job, sql.ALIGN_NEW_COLUMNS_SQL),
         (jobs.impute_with_training_means_job, sql.IMPUTE_WITH_TRAINING_MEANS_SQL),
         (jobs.subject_table_drift_job, sql.SUBJECT_TABLE_DRIFT_SQL),
+        (jobs.cleaning_audit_job, sql.CLEANING_AUDIT_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -28,9 +28,10 @@ SIMILARITY_PERCENT = 80
 SLOTS = 64
 CHUNKS = 13
 SLOT_DISTANCE = 25
-#: Distance of the signatures cut to two bits a slot, which the join compares before a pair leaves it.
+#: Distance of the signatures cut to two bits a slot, compared before the full sets are.
 SHORT_DISTANCE = 21
-_ODD_BITS = 0x5555555555555555
+#: Sets that are compared with each other in one piece of work.
+BLOCK = 128
 
 _FACTORS = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = mix(np.arange(1001, SLOTS + 1001, dtype=np.uint64))
@@ -101,62 +102,130 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 def _indexed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for at in range(0, len(frame), 2000):
-            part = frame.iloc[at : at + 2000]
-            slots = np.frombuffer(b"".join(part["signature"]), dtype=np.uint16).reshape(-1, SLOTS).astype(np.uint64)
-            keys = chunk_keys(slots).astype(np.int64)
-            short = _short(slots).astype(np.int64)
-            per = keys.shape[1]
-            yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(part["set_id"].to_numpy(np.int64), per), "n": np.repeat(part["n"].to_numpy(np.int32), per), "s1": np.repeat(short[:, 0], per), "s2": np.repeat(short[:, 1], per)})
-
-
-def _differing(a: str, b: str):
-    x = F.col(a).bitwiseXOR(F.col(b))
-    return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_ODD_BITS)))
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of set ids whose signatures and sizes allow a link."""
-    index = sets.select("set_id", "n", "signature").mapInPandas(_indexed, "key long, id long, n int, s1 long, s2 long")
-    left, right = index.toDF("key", "a", "na", "a1", "a2"), index.toDF("key", "b", "nb", "b1", "b2")
-    alike = (
-        (F.col("a") < F.col("b"))
-        & (F.col("na") * 100 >= F.col("nb") * SIMILARITY_PERCENT)
-        & (F.col("nb") * 100 >= F.col("na") * SIMILARITY_PERCENT)
-        & (_differing("a1", "b1") + _differing("a2", "b2") <= SHORT_DISTANCE)
-    )
-    return left.join(right, (left["key"] == right["key"]) & alike).select("a", "b").distinct()
+        for at in range(0, len(frame), 5000):
+            part = frame.iloc[at : at + 5000]
+            keys = chunk_keys(_slots(part["signature"])).astype(np.int64)
+            yield pd.DataFrame({"key": keys.ravel(), "id": np.repeat(part["set_id"].to_numpy(np.int64), keys.shape[1])})
+
+
+def _slots(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.uint16).reshape(-1, SLOTS).astype(np.uint64)
 
 
-def confirmed_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets share at least SIMILARITY_PERCENT of their union."""
+def meeting_blocks(sets: DataFrame) -> DataFrame:
+    """(meeting, id): blocks of sets to compare, such that all sets that share an index key meet once.
+
+    Each set has one home, the smallest of its shared keys; a home with many sets is split into blocks of
+    about BLOCK. Two blocks meet if any key occurs in both. So copies of one text fill few blocks, a pair
+    of sets meets at one place however many keys it shares, and what is written grows with the number of
+    sets, not of pairs.
+    """
+    index = sets.select("set_id", "n", "signature").mapInPandas(_indexed, "key long, id long")
+    shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
+    crowd = materialize(index.join(shared, "key"))
+    homes = crowd.groupBy("id").agg(F.min("key").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    blocks = materialize(homes.join(parts, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
+    places = materialize(crowd.join(blocks, "id").select("key", "block").distinct())
+    meetings = places.toDF("key", "a").join(places.toDF("key", "b"), "key").where("a <= b").select("a", "b").distinct()
+    sides = meetings.select(F.xxhash64("a", "b").alias("meeting"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    return sides.join(blocks, "block").select("meeting", "id")
+
+
+def _groups(frames: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Runs of equal ``column`` in sorted frames, joined where a run goes on in the next frame."""
+    rest: list[pd.DataFrame] = []
+    for frame in frames:
+        values = frame[column].to_numpy()
+        starts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(frame)]
+        for start, end in zip(starts, starts[1:]):
+            part = frame.iloc[start:end]
+            if rest and rest[0][column].iloc[0] != values[start]:
+                yield pd.concat(rest) if len(rest) > 1 else rest[0]
+                rest = []
+            rest.append(part)
+    if rest:
+        yield pd.concat(rest) if len(rest) > 1 else rest[0]
+
+
+def _near_pairs(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs whose sizes and signatures allow a link, the closest first."""
+    n = group["n"].to_numpy(np.int64)
+    slots = _slots(group["signature"]).astype(np.uint16)
+    short = _short(slots.astype(np.uint64))
+    differ = np.zeros((len(n), len(n)), dtype=np.int64)
+    for half in short.T:
+        x = half[:, None] ^ half[None, :]
+        differ += np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555))
+    fit = np.triu((differ <= SHORT_DISTANCE) & (np.minimum.outer(n, n) * 100 >= np.maximum.outer(n, n) * SIMILARITY_PERCENT), 1)
+    a, b = np.nonzero(fit)
+    order = np.argsort(differ[a, b], kind="stable")
+    return a[order], b[order]
+
+
+def _with_partner(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(meeting, id) of the sets that have a possible partner in their meeting."""
+    found: list[pd.DataFrame] = []
+    for group in _groups(frames, "meeting"):
+        if len(group) > 1:
+            a, b = _near_pairs(group)
+            if len(a):
+                found.append(group[["meeting", "id"]].iloc[np.union1d(a, b)])
+        if len(found) >= 1000:
+            yield pd.concat(found)
+            found = []
+    if found:
+        yield pd.concat(found)
+
+
+def _confirmed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between sets that share enough; those that add nothing to a meeting's components are left out."""
+    for group in _groups(frames, "meeting"):
+        ids = group["id"].to_numpy(np.int64)
+        full = [np.frombuffer(x, dtype=np.uint64) for x in group["shingles"]]
+        root = np.arange(len(ids))
+        links = []
+        for a, b in zip(*_near_pairs(group)):
+            if root[a] != root[b]:
+                shared = len(np.intersect1d(full[a], full[b], assume_unique=True))
+                if shared * 100 >= (len(full[a]) + len(full[b]) - shared) * SIMILARITY_PERCENT:
+                    root[root == root[b]] = root[a]
+                    links.append((ids[a], ids[b]))
+        if links:
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+
+def confirmed_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between set ids with the same components as all pairs that are similar enough."""
     spark = docs.sparkSession
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    readers = materialize(sets.join(members, "set_id", "left_semi").select("set_id", F.coalesce("doc_id", F.lit(-1)).alias("doc_id")))
+    known = sets.select(F.col("set_id").alias("id"), F.col("n").cast("int").alias("n"), "signature")
+    met = meeting_blocks(sets).join(known, "id").repartition("meeting").sortWithinPartitions("meeting")
+    members = materialize(met.mapInPandas(_with_partner, "meeting long, id long"))
+    readers = sets.join(members.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi").select("set_id", F.coalesce("doc_id", F.lit(-1)).alias("doc_id"))
+    readers = materialize(readers)
     wanted_docs = spark.sparkContext.broadcast(key_filter(readers, "doc_id"))
     wanted_sets = spark.sparkContext.broadcast(key_filter(readers, "set_id"))
 
     def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame = frame[may_hold(wanted_docs.value, frame["doc_id"].fillna(-1).to_numpy(np.int64))]
-            ids, found = [], []
+            found: list[tuple] = []
+            size = 0
             for words in word_hashes(frame["text"]):
                 shingles = shingle_set(words)
                 key = _set_id(shingles)
                 if key is not None and may_hold(wanted_sets.value, np.array([key]))[0]:
-                    ids.append(key)
-                    found.append(shingles.astype(np.int64))
-                if sum(map(len, found[-50:])) > PIECE_BYTES or len(found) >= 500:
-                    yield pd.DataFrame({"id": ids, "shingles": found})
-                    ids, found = [], []
-            if ids:
-                yield pd.DataFrame({"id": ids, "shingles": found})
+                    found.append((key, shingles.tobytes()))
+                    size += len(shingles)
+                if size > PIECE_BYTES:
+                    yield pd.DataFrame(found, columns=["id", "shingles"])
+                    found, size = [], 0
+            if found:
+                yield pd.DataFrame(found, columns=["id", "shingles"])
 
-    full = docs.select("doc_id", "text").mapInPandas(full_sets, "id long, shingles array<long>")
-    left, right = full.toDF("a", "left"), full.toDF("b", "right")
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared * 100 >= union * SIMILARITY_PERCENT).select("a", "b").distinct()
+    full = docs.select("doc_id", "text").mapInPandas(full_sets, "id long, shingles binary").dropDuplicates(["id"])
+    whole = members.join(known, "id").join(full, "id").repartition("meeting").sortWithinPartitions("meeting")
+    return whole.mapInPandas(_confirmed, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -169,8 +238,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     signed = materialize(docs.mapInPandas(_signed, "doc_id long, n long, set_id long, signature binary"))
     sets = materialize(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("signature").alias("signature")))
-    pairs = materialize(candidate_pairs(sets))
-    groups = connected_components(confirmed_links(docs, sets, pairs))
+    groups = connected_components(confirmed_links(docs, sets))
     grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("set_id", "component_id")

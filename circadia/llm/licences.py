@@ -180,8 +180,12 @@ def find_licences(docs: DataFrame, model: LicenceClassifier) -> DataFrame:
 
 
 def _stated(held: list[tuple], model: LicenceClassifier) -> pd.DataFrame:
-    chances = model.chances(line_features([line for *_, line in held]))
+    features = line_features([line for *_, line in held])
+    chances = model.chances(features)
     at = np.flatnonzero(chances[:, -1] < 0.5)
+    if len(at):  # a word repeated many times is no more evidence than the word itself
+        chances[at] = model.chances([np.unique(features[k]) for k in at])
+        at = at[chances[at, -1] < 0.5]
     rows = []
     for k, (confirmed, share) in zip(at, best_templates([held[k][2] for k in at]) if len(at) else ()):
         family = FAMILIES[int(chances[k, :-1].argmax())]

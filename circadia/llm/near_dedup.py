@@ -31,7 +31,7 @@ SLOT_DISTANCE = 25
 #: Distance of the signatures cut to two bits a slot, compared before the full sets are.
 SHORT_DISTANCE = 21
 #: Sets that are compared with each other in one piece of work.
-BLOCK = 512
+BLOCK = 256
 
 _FACTORS = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = mix(np.arange(1001, SLOTS + 1001, dtype=np.uint64))
@@ -115,15 +115,17 @@ def _slots(column: pd.Series) -> np.ndarray:
 def meeting_blocks(sets: DataFrame) -> DataFrame:
     """(meeting, id): blocks of sets to compare, such that all sets that share an index key meet once.
 
-    Each set has one home, the key that it shares with most others; a home with many sets is split into
-    blocks of about BLOCK. Two blocks meet if any key occurs in both. So copies of one text fill few blocks, a pair
+    Each set has one home, the key with most sets that it or a set beside it under any key has; a home with
+    many sets is split into blocks of about BLOCK. Two blocks meet if any key occurs in both. So copies of one text fill few blocks, a pair
     of sets meets at one place however many keys it shares, and what is written grows with the number of
     sets, not of pairs.
     """
     index = sets.select("set_id", "n", "signature").mapInPandas(_indexed, "key long, id long")
     shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     crowd = materialize(index.join(shared, "key"))
-    homes = crowd.groupBy("id").agg(F.max(F.struct("held", "key")).alias("home")).select("id", "home.key").withColumnRenamed("key", "home")
+    own = crowd.groupBy("id").agg(F.max(F.struct("held", "key")).alias("home"))
+    best = crowd.join(own, "id").groupBy("key").agg(F.max("home").alias("home"))
+    homes = crowd.select("id", "key").join(best, "key").groupBy("id").agg(F.max("home").alias("best")).select("id", F.col("best.key").alias("home"))
     parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     blocks = materialize(homes.join(parts, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")))
     places = materialize(crowd.join(blocks, "id").select("key", "block").distinct())

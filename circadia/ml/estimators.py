@@ -8,7 +8,7 @@ Boosting with patience: MLlib grows the same first k trees whatever
 ``maxIter`` is (same seed), so the booster is grown in widening steps, the
 validation loss of every round is read with ``evaluateEachIteration`` (one
 distributed pass per step), and growth stops once ``patience`` rounds pass
-without a new minimum. The kept model is refitted at the best round.
+without a new minimum. The kept model is the grown one cut at its best round.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circadia.ml.design import assembler, fill_values, filler
@@ -110,12 +110,38 @@ def fit_early_stopped(
     while True:
         model = fit_regressor(train, names, label, preset, weight, rounds)
         curve = validation_curve(model, valid, label, weight)
-        best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
+        best = stopping_round(curve, patience)
         if best + patience <= rounds or rounds >= preset.rounds:
             break
         rounds = min(preset.rounds, max(2 * rounds, best + patience))
-    kept = model if best == len(curve) else fit_regressor(train, names, label, preset, weight, best)
-    return EarlyStopped(kept, best, curve[best - 1], curve)
+    return EarlyStopped(truncated(model, best), best, curve[best - 1], curve[: best + patience])
+
+
+def stopping_round(curve: list[float], patience: int) -> int:
+    """The best round, from 1, when rounds end as soon as ``patience`` of them bring no new lowest loss."""
+    best = 0
+    for at, loss in enumerate(curve):
+        if loss < curve[best]:
+            best = at
+        elif at - best >= patience:
+            break
+    return best + 1
+
+
+def truncated(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The same boosted model with its first ``rounds`` trees only."""
+    booster = model.stages[-1]
+    if rounds >= booster.getNumTrees:
+        return model
+    java, gateway = booster._java_obj, SparkSession.active().sparkContext._gateway
+    package = gateway.jvm.org.apache.spark.ml.regression
+    trees, weights = gateway.new_array(package.DecisionTreeRegressionModel, rounds), gateway.new_array(gateway.jvm.double, rounds)
+    grown, grown_weights = java.trees(), java.treeWeights()
+    for k in range(rounds):
+        trees[k], weights[k] = grown[k], grown_weights[k]
+    kept = package.GBTRegressionModel(java.uid(), trees, weights)
+    kept.set(kept.labelCol(), LABEL_COL)
+    return PipelineModel([*model.stages[:-1], GBTRegressionModel(kept)])
 
 
 # --- classifiers -----------------------------------------------------------------

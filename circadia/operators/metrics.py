@@ -141,7 +141,7 @@ CLASSES = 4
 
 
 def _grid_index(pred: Column) -> Column:
-    """Largest grid index k with k/20 <= pred (-1 below the grid, 60 at or above 3).
+    """Largest grid index k with k/20 <= pred (-1 below the grid, 60 at or above 3 and for NaN).
 
     Computed from floor(pred * 20) and corrected by one step either way, so
     the comparison is made against the very doubles k/20 later used as cuts.
@@ -150,7 +150,7 @@ def _grid_index(pred: Column) -> Column:
     up = F.when((k0 + 1) / F.lit(float(GRID_STEP_DIVISOR)) <= pred, k0 + 1)
     down = F.when(k0 / F.lit(float(GRID_STEP_DIVISOR)) > pred, k0 - 1)
     k = F.coalesce(up, down, k0)
-    return F.least(F.greatest(k, F.lit(-1)), F.lit(GRID_MAX_INDEX)).cast("int")
+    return F.when(F.isnan(pred), GRID_MAX_INDEX).otherwise(F.least(F.greatest(k, F.lit(-1)), F.lit(GRID_MAX_INDEX))).cast("int")
 
 
 def fit_thresholds(df: DataFrame, label: str, pred: str, by: Sequence[str] | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def fit_thresholds(df: DataFrame, label: str, pred: str, by: Sequence[str] | Non
     3. Every triple (39,711 per group, generated with ``sequence``/``explode``
        on the group row, independent of the data size) gets its 4 x 4
        confusion matrix from ge and its kappa (classes present in either
-       column, ranked); the best triple wins, ties to the smallest cuts.
+       column, ranked); the best triple wins, ties to the cuts closest to the default ones.
     Returns (group..., t1, t2, t3, qwk, default_qwk). The grid holds the
     default cuts, so qwk >= default_qwk.
     """
@@ -186,7 +186,8 @@ def fit_thresholds(df: DataFrame, label: str, pred: str, by: Sequence[str] | Non
     cand = cand.select("*", F.explode(F.sequence(F.col("k1"), F.lit(GRID_MAX_INDEX))).alias("k2"))
     cand = cand.select("*", F.explode(F.sequence(F.col("k2"), F.lit(GRID_MAX_INDEX))).alias("k3"))
     scored = _triple_kappa(cand, by)
-    best_w = Window.partitionBy(*by).orderBy(F.col("qwk").desc_nulls_last(), "k1", "k2", "k3")
+    from_default = sum((F.abs(F.col(k) - round(cut * GRID_STEP_DIVISOR)) for k, cut in zip(("k1", "k2", "k3"), DEFAULT_CUTS)), F.lit(0))
+    best_w = Window.partitionBy(*by).orderBy(F.col("qwk").desc_nulls_last(), from_default, "k1", "k2", "k3")
     best = scored.withColumn("_r", F.row_number().over(best_w)).where(F.col("_r") == 1)
     best = best.select(
         *by,

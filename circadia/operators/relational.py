@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circadia.operators.profiling import is_missing, q
 
 
+def with_stored_order(df: DataFrame, name: str) -> DataFrame:
+    """Add a sortable column that follows stored order: file path, then row within the file.
+
+    Rows that no longer come straight from Parquet files are taken in the order of their partitions.
+    """
+    try:
+        return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return df.withColumn(name, F.monotonically_increasing_id())
+
+
 def dedupe_first(df: DataFrame, key: str = "id", order_by: str | None = None) -> DataFrame:
-    """One row per key: the row with the smallest ``order_by`` (or the smallest row).
+    """One row per key: the row with the smallest ``order_by`` (or the first in stored order).
 
     ``groupBy`` + ``min_by`` aggregates partially on each task before the
     shuffle, so a key repeated on many rows never lands whole on one task
@@ -19,7 +31,8 @@ def dedupe_first(df: DataFrame, key: str = "id", order_by: str | None = None) ->
     if not others:
         return df.select(key).distinct()
     payload = F.struct(*[q(c).alias(c) for c in others])
-    order = q(order_by) if order_by else payload
+    order = q(order_by) if order_by else F.col("_stored")
+    df = df if order_by else with_stored_order(df, "_stored")
     picked = df.groupBy(q(key).alias(key)).agg(F.min_by(payload, order).alias("_row"))
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
 

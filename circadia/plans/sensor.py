@@ -17,7 +17,7 @@ from circadia.operators.explore import series_timeline
 from circadia.operators.profiling import series_missingness
 from circadia.operators.relational import attach_features, join_coverage
 from circadia.plans import subjects as subject_plans
-from circadia.plans.tables import series
+from circadia.plans.tables import series, table_path
 from circadia.schemas import SERIES_FEATURES, SERIES_SCHEMA
 from circadia.session import materialize, scratch_path
 from circadia.sources.series import first_subjects, read_series, union_series
@@ -248,9 +248,8 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     per_file = (
         reader.schema(SERIES_SCHEMA).parquet(root).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
     )
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root).select("path")
-    )
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root)
+    listing = listing.select(F.col("_metadata.file_path").alias("path"))
     failed = listing.join(per_file, "path", "left_anti")
     ok = per_file.agg(F.count(F.lit(1)).alias("files_read"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"))
     bad = failed.agg(F.count(F.lit(1)).alias("errors"))
@@ -266,7 +265,7 @@ def series_features_stream_job(spark: SparkSession, tables: str, name: str = "ac
     from circadia.streaming import series_stream as ss
 
     out, ckpt = scratch_path(spark, "stream-features"), scratch_path(spark, "stream-features-ckpt")
-    q = ss.start_feature_stream(ss.epoch_stream(spark, tables, f"{name}.parquet"), out, ckpt)
+    q = ss.start_feature_stream(ss.epoch_stream(spark, table_path(tables, name)), out, ckpt)
     ss.run_to_completion(q)
     return spark.read.parquet(out)
 
@@ -275,7 +274,7 @@ def series_missingness_stream_job(spark: SparkSession, tables: str, name: str =
     from circadia.streaming import series_stream as ss
 
     out, ckpt = scratch_path(spark, "stream-missing"), scratch_path(spark, "stream-missing-ckpt")
-    q = ss.start_missingness_stream(ss.epoch_stream(spark, tables, f"{name}.parquet"), out, ckpt)
+    q = ss.start_missingness_stream(ss.epoch_stream(spark, table_path(tables, name)), out, ckpt)
     ss.run_to_completion(q)
     return spark.read.parquet(out)
 

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from circadia.sources.series import read_series
-from circadia.sources.tables import read_table
+from circadia.sources.tables import holds_files, read_table
 
 
 def table_path(tables: str, name: str) -> str:
     """``<tables>/<name>.parquet`` if present, else ``<tables>/<name>.csv``, else ``<tables>/<name>``."""
     for candidate in (f"{name}.parquet", f"{name}.csv", name):
-        p = os.path.join(tables, candidate)
-        if os.path.exists(p):
-            return p
-    return os.path.join(tables, f"{name}.parquet")
+        path = f"{tables.rstrip('/')}/{candidate}"
+        if holds_files(SparkSession.active(), path):
+            return path
+    return f"{tables.rstrip('/')}/{name}.parquet"
 
 
 def series(spark: SparkSession, tables: str, name: str = "actigraphy") -> DataFrame:
-    return read_series(spark, table_path(tables, name))
+    path = table_path(tables, name)
+    return read_series(spark, path, fmt="csv" if path.endswith(".csv") else "parquet")
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:

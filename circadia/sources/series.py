@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from circadia.schemas import SERIES_SCHEMA
 
@@ -24,17 +25,16 @@ def read_series(spark: SparkSession, paths: str | Iterable[str], fmt: str = "par
     """Read epochs from one or more roots (a file, or folders ``id=<id>/part-*.parquet``).
 
     Several roots are stacked by column name; a column absent from one root is
-    null in its rows.
+    null in its rows, one absent from all of them is absent from the result.
+    CSV columns are matched by their header.
     """
     frames = []
     for path in _as_list(paths):
-        reader = spark.read.schema(SERIES_SCHEMA)
-        if fmt == "csv":
-            reader = reader.option("header", True).option("pathGlobFilter", "*.csv")
-            frames.append(reader.csv(path))
-        else:
-            reader = reader.option("pathGlobFilter", "*.parquet")
-            frames.append(reader.parquet(path))
+        reader = spark.read.format(fmt).option("pathGlobFilter", f"*.{fmt}").option("header", True)
+        present = reader.load(path).columns
+        known = {f.name: f for f in SERIES_SCHEMA.fields}
+        schema = StructType([known.get(c, StructField(c, StringType())) for c in present if fmt == "csv" or c in known])
+        frames.append(reader.option("enforceSchema", False).schema(schema).load(path).select(*[c for c in known if c in present]))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,7 +20,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     The token ``NA`` and empty fields are read as null, and NaN in double
     columns becomes null.
     """
-    if path.endswith(".csv") or (os.path.isdir(path) and _is_csv_folder(path)):
+    if path.endswith(".csv") or (not path.endswith(".parquet") and holds_files(spark, path, "*.csv")):
         reader = spark.read.option("header", True).option("nullValue", NA_TOKEN).option("nanValue", "NaN")
         if schema is None:
             inferred = reader.option("inferSchema", True).csv(path).schema
@@ -35,10 +34,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return nan_to_null(df)
 
 
-def _is_csv_folder(path: str) -> bool:
+def holds_files(spark: SparkSession, path: str, pattern: str = "*") -> bool:
+    """Whether ``path`` is or holds a file of that name pattern, in any store that Spark reads; only names are listed."""
     try:
-        return any(n.endswith(".csv") for n in os.listdir(path))
-    except OSError:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path)
+        return not listing.select("path").isEmpty()
+    except AnalysisException:
         return False
 
 
@@ -54,8 +55,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def write_table_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a table as header CSV (nulls as empty fields) and return the path."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a table as header CSV (nulls as empty fields, text unchanged) and return the path."""
+    df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

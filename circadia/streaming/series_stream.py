@@ -20,11 +20,13 @@ from circadia.operators.profiling import is_missing
 from circadia.schemas import SERIES_SCHEMA
 
 
-def epoch_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SERIES_SCHEMA).option("pathGlobFilter", file_glob)
+def epoch_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Epochs of a table as a stream; ``path`` is one Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(SERIES_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A file stream takes a plain path for a folder; a pattern, even of one name, may also be a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _overwrite(path: str):
@@ -71,10 +73,9 @@ def start_missingness_stream(stream: DataFrame, output: str, checkpoint: str, av
     return writer.start()
 
 
-def run_to_completion(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait until an available-now query has consumed every file present at its start."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_completion(query: StreamingQuery) -> None:
+    """Wait, however long it takes, until an available-now query has consumed every file present at its start.
+
+    A failed query raises its error here, so a partial result is never taken for the whole.
+    """
+    query.awaitTermination()

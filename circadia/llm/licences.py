@@ -99,8 +99,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _examples(plain: list[str], rng: np.random.Generator, each: int = 400) -> tuple[list[str], np.ndarray]:
-    """Template notices with words left out, cut or framed by corpus words, and plain corpus lines."""
-    lines, labels = list(plain), [len(FAMILIES) - 1] * len(plain)
+    """Template notices with words left out or framed by corpus words; plain corpus lines and random words."""
+    noise = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(rng.integers(1, 20))) for _ in range(4 * each)]
+    lines = [*plain, *noise]
+    labels = [len(FAMILIES) - 1] * len(lines)
     for label, family in enumerate(TEMPLATES):
         for _ in range(each):
             words = np.array(str(rng.choice(TEMPLATES[family])).split())
@@ -182,7 +184,7 @@ def find_licences(docs: DataFrame, model: LicenceClassifier) -> DataFrame:
 def _stated(held: list[tuple], model: LicenceClassifier) -> pd.DataFrame:
     features = line_features([line for *_, line in held])
     chances = model.chances(features)
-    at = np.flatnonzero(chances[:, -1] < 0.5)
+    at = np.array([k for k in np.flatnonzero(chances[:, -1] < 0.5) if len(features[k])], dtype=np.int64)
     if len(at):  # a word repeated many times is no more evidence than the word itself
         chances[at] = model.chances([np.unique(features[k]) for k in at])
         at = at[chances[at, -1] < 0.5]

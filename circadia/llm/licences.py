@@ -66,6 +66,8 @@ FAMILIES = (*TEMPLATES, "none")
 FEATURES = 1 << 15
 #: Lines of corpus text that a fit reads as examples of text without a licence.
 FIT_LINES = 4000
+#: Head start of "no licence", so that words never seen in training are no evidence of one.
+PLAIN_BIAS = 4.0
 #: Share of a template's words that a line must hold, in order, to confirm a family.
 CONFIRMED = 0.6
 _SOFT = str.maketrans({c: " " for c in ".,;:!?()[]\"'*|#$%&"})
@@ -130,6 +132,7 @@ def fit_licences(docs: DataFrame, seed: int = 3) -> LicenceClassifier:
     truth = np.eye(len(FAMILIES))[labels[order]]
     cut = len(order) * 4 // 5
     weights, bias = np.zeros((FEATURES, len(FAMILIES))), np.zeros(len(FAMILIES))
+    bias[-1] = PLAIN_BIAS
     sizes = np.array([max(1, len(f)) for f in features])
     for _ in range(6):
         for at in range(0, cut, 64):

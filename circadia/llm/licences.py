@@ -109,7 +109,7 @@ def _examples(plain: list[str], rng: np.random.Generator, each: int = 400) -> tu
         for _ in range(each):
             words = np.array(str(rng.choice(TEMPLATES[family])).split())
             words = words[rng.random(len(words)) > 0.05].tolist()
-            around = plain[rng.integers(0, len(plain))].split() if plain else []
+            around = lines[rng.integers(0, len(plain) + len(noise))].split()
             cut = rng.integers(0, 6)
             lines.append(" ".join([*around[:cut], *words, *around[cut : cut + int(rng.integers(0, 6))]]))
             labels.append(label)

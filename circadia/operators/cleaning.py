@@ -256,21 +256,15 @@ def align_columns(df: DataFrame, train_columns: list[str], id_col: str = "id", f
 
 
 def ensure_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Keep an existing id; otherwise number rows 0..n-1 in stored order.
-
-    Numbering is distributed: per-partition row counts (one small aggregate,
-    one row per partition) give each partition its starting offset, which is
-    broadcast back and added to the row's position inside its partition.
-    """
+    """Keep an existing id; otherwise number rows 0..n-1 in stored order: by file path, then row within the file."""
     if id_col in df.columns:
         return df
-    staged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    staged = staged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    from circadia.operators.ranking import partition_offsets
+    from circadia.operators.ranking import ordinal_rank
+    from circadia.operators.relational import with_stored_order
 
-    offsets = partition_offsets(staged, "_pid")
-    out = staged.join(offsets, "_pid").withColumn(id_col, (F.col("_off") + F.col("_pos")).cast("string"))
-    return out.select(id_col, *df.columns)
+    placed = with_stored_order(df, "_stored").withColumn("_one", F.lit(0))
+    ranked = ordinal_rank(placed, "_one", "_stored", "_rank")
+    return ranked.select((F.col("_rank") - 1).cast("string").alias(id_col), *[q(c) for c in df.columns])
 
 
 def cleaning_audit(before: DataFrame, after: DataFrame, imputed_columns: int) -> DataFrame:

@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 
 def stratified_folds(
-    df: DataFrame, label: str = "sii", k: int = 5, seed: int = 42, id_col: str = "id", buckets: int = 64, fold_col: str = "fold"
+    df: DataFrame, label: str = "sii", k: int = 5, seed: int = 42, id_col: str = "id", buckets: int | None = None, fold_col: str = "fold"
 ) -> DataFrame:
-    """Every labelled row once, with ``fold`` in 1..k; deterministic for a seed and data."""
+    """Every labelled row once, with ``fold`` in 1..k; deterministic for a seed and data.
+
+    Buckets are ranges of the hash, in order, so their number does not change the folds; it follows the
+    session's shuffle partitions unless given.
+    """
+    buckets = buckets or max(64, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = df.where(F.col(label).isNotNull())
     h = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
-    staged = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)).cast("int"))
+    staged = rows.withColumn("_h", h).withColumn("_b", F.floor((F.col("_h") / 2.0**64 + 0.5) * buckets).cast("int"))
     w = Window.partitionBy(label, "_b").orderBy("_h", id_col)
     staged = staged.withColumn("_rn", F.row_number().over(w))
     counts = staged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))

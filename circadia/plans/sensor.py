@@ -7,11 +7,17 @@ input and output paths and write their results.
 
 from __future__ import annotations
 
+import io
 import os
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from circadia.operators import recordings as rec
 from circadia.operators import series_features as sf
 from circadia.operators.explore import series_timeline
 from circadia.operators.profiling import series_missingness
@@ -20,9 +26,11 @@ from circadia.plans import subjects as subject_plans
 from circadia.plans.tables import series, table_path
 from circadia.schemas import SERIES_FEATURES, SERIES_SCHEMA
 from circadia.session import materialize, scratch_path
-from circadia.sources.series import first_subjects, read_series, union_series
+from circadia.sources.series import first_subjects, read_recordings, read_series, union_series
 from circadia.sources.tables import require_columns, write_table_csv
 
+EMPTY_FILE_BYTES = 64 << 10
+
 
 def series_features_job(spark: SparkSession, tables: str) -> DataFrame:
     """The 14 sensor features per participant of the epoch table (every id, never-worn ids with nulls)."""
@@ -56,6 +64,50 @@ def run_series_features(spark: SparkSession, input_path: str, output_path: str)
     return feats
 
 
+def csv_series_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 14 features from per-participant CSV recordings; files that cannot be used are named and left out."""
+    epochs, skipped = read_recordings(spark, root)
+    for r in skipped.toLocalIterator():
+        print(f"skipped {r['path']}: {r['reason']}")
+    return sf.series_features(epochs)
+
+
+def run_csv_series_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Entry point: a folder of id=<id> CSV recordings in, the feature table as header CSV out."""
+    features = csv_series_features(spark, input_path)
+    write_table_csv(features, output_path)
+    return features
+
+
+# --- recordings ----------------------------------------------------------------
+
+
+def epoch_deduplication_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The epoch table with one of each re-sent copy and without conflicting readings."""
+    return rec.deduplicate_epochs(series(spark, tables))
+
+
+def run_epoch_deduplication(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Entry point: writes clean epochs and quarantined rows as Parquet, and counts per id as CSV; returns the counts."""
+    epochs = read_series(spark, input_path)
+    parts = {"clean": rec.deduplicate_epochs(epochs), "quarantine": rec.conflicting_epochs(epochs)}
+    for name, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+    report = rec.deduplication_report(epochs, *[spark.read.parquet(f"{output_dir}/{name}") for name in parts])
+    write_table_csv(report, f"{output_dir}/report")
+    return report
+
+
+def nightly_rest_bouts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Longest motionless stretch per participant and night."""
+    return rec.nightly_rest_bouts(series(spark, tables))
+
+
+def rhythm_regularity_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Interdaily stability and intradaily variability per participant."""
+    return rec.rhythm_regularity(series(spark, tables))
+
+
 # --- feature cleaning --------------------------------------------------------
 
 
@@ -238,24 +290,37 @@ def read_series_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Scan per-participant files, skipping unreadable ones; files read, rows read and errors.
+    """Scan per-participant Parquet files, skipping unreadable ones; files read, rows read and errors.
 
-    Rows per file come from ``_metadata.file_path`` of a scan that ignores
-    corrupt files; the listing of all files (names only) is anti-joined with
-    the files that gave rows to find the unreadable ones.
+    A file counts as read if decoding all its columns gives as many rows as its footer promises, so one with
+    damaged pages is an error and adds no rows. A file without rows is read if its footer is sound.
     """
-    reader = spark.read.option("ignoreCorruptFiles", "true").option("pathGlobFilter", "*.parquet")
-    per_file = (
-        reader.schema(SERIES_SCHEMA).parquet(root).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    reader = spark.read.option("ignoreCorruptFiles", "true").option("pathGlobFilter", "*.parquet").schema(SERIES_SCHEMA)
+    path = F.col("_metadata.file_path").alias("path")
+    promised = reader.parquet(root).groupBy(path).agg(F.count(F.lit(1)).alias("promised"))
+    decoded = reader.parquet(root).select(path, F.xxhash64(*SERIES_SCHEMA.names).alias("h")).groupBy("path").agg(F.bit_xor("h").alias("sum"), F.count(F.lit(1)).alias("rows"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root)
+    # A file without rows is little more than its footer; larger ones are never loaded whole.
+    empty = files.where(F.col("length") < EMPTY_FILE_BYTES).select(path, _sound_and_empty("content").alias("empty")).where("empty")
+    states = files.select(path).join(promised, "path", "left").join(decoded.where("sum is not null"), "path", "left").join(empty, "path", "left")
+    whole = F.coalesce(F.col("rows") == F.col("promised"), F.col("empty"), F.lit(False))
+    return states.agg(
+        F.count_if(whole).alias("files_read"),
+        F.coalesce(F.sum(F.when(whole, F.col("rows"))), F.lit(0)).alias("rows_read"),
+        F.count_if(~whole).alias("errors"),
     )
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(root)
-    listing = listing.select(F.col("_metadata.file_path").alias("path"))
-    failed = listing.join(per_file, "path", "left_anti")
-    ok = per_file.agg(F.count(F.lit(1)).alias("files_read"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"))
-    bad = failed.agg(F.count(F.lit(1)).alias("errors"))
-    return ok.withColumn("errors", F.lit(bad.collect()[0]["errors"]).cast("long"))
 
 
+@F.pandas_udf(BooleanType())
+def _sound_and_empty(contents: pd.Series) -> pd.Series:
+    def check(content: bytes) -> bool:
+        try:
+            return pq.ParquetFile(io.BytesIO(content)).metadata.num_rows == 0
+        except (pa.ArrowException, OSError):
+            return False
+
+    return contents.map(check).astype(bool)
+
 
 # --- streaming ----------------------------------------------------------------------
 
@@ -314,6 +379,14 @@ def univariate_trend_job(spark: SparkSession, tables: str) -> DataFrame:
     return univariate_trend(labelled_behaviour(spark, tables), BEHAVIOUR_FEATURES)
 
 
+def feature_target_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean label per group of every column of the joined training table, with the fit of a trend line."""
+    from circadia.operators.explore import feature_target_report
+
+    joined, _, _ = feature_table(spark, series(spark, tables), subject_plans.subject_prep_job(spark, tables))
+    return feature_target_report(materialize(joined))
+
+
 def feature_target_correlation_job(spark: SparkSession, tables: str) -> DataFrame:
     """Pearson and Spearman correlation of the label with each behaviour feature."""
     from circadia.operators.explore import feature_target_correlation

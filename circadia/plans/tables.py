@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circadia.sources.series import read_series
 from circadia.sources.tables import holds_files, read_table
@@ -24,3 +25,10 @@ def series(spark: SparkSession, tables: str, name: str = "actigraphy") -> DataFr
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables, name))
+
+
+def table_version(spark: SparkSession, tables: str, names: list[str]) -> tuple:
+    """A value that changes when any file of the named tables does; only file listings are read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = [reader.load(table_path(tables, n)).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))) for n in names]
+    return tuple(tuple(f.collect()[0]) for f in files)

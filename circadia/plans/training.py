@@ -26,13 +26,13 @@ from circadia.operators import ensemble, metrics
 from circadia.operators.folds import class_weights
 from circadia.plans import sensor as sensor_plans
 from circadia.plans import subjects as subject_plans
-from circadia.plans.tables import table
+from circadia.plans.tables import table, table_version
 from circadia.session import materialize, scratch_path
 from circadia.sources import scores as score_store
 from circadia.sources.tables import require_columns, write_table_csv
 
 LABEL = "sii"
-_CROSS_FITS: dict[tuple, "Trained"] = {}
+_CROSS_FITS: dict[tuple, tuple[tuple, "Trained"]] = {}
 
 
 @dataclass
@@ -56,10 +56,16 @@ def _prepared_labelled(spark: SparkSession, tables: str, with_sensor: bool = Fal
 def train(
     spark: SparkSession, tables: str, models: tuple[str, ...] = DEFAULT_BASE_MODELS, meta: str = "ridge", with_sensor: bool = False
 ) -> Trained:
-    """Prepare, cross-fit base models, stack, save the bundle; memoised per session."""
-    key = (id(spark), os.path.abspath(tables), models, meta, with_sensor)
+    """Prepare, cross-fit base models, stack, save the bundle; kept for the session until its tables change."""
+    key = (tables, models, meta, with_sensor)
+    version = (spark.sparkContext.applicationId, table_version(spark, tables, ["subjects", "field_dictionary"] + ["actigraphy"] * with_sensor))
     if key in _CROSS_FITS:
-        return _CROSS_FITS[key]
+        known, trained = _CROSS_FITS.pop(key)
+        if known == version:
+            _CROSS_FITS[key] = known, trained
+            return trained
+        if known[0] == version[0]:
+            trained.prepared.unpersist()
     subjects = table(spark, tables, "subjects")
     require_columns(subjects, ["id", LABEL], "participant table")
     prepared = _prepared_labelled(spark, tables, with_sensor).persist()
@@ -91,7 +97,7 @@ def train(
         weights = est.coefficients.toArray() if hasattr(est, "coefficients") else est.featureImportances.toArray()
         print(f"meta model {stack.name}: " + ", ".join(f"{n}={w:.4f}" for n, w in zip(stack.inputs, weights)))
     trained = Trained(prepared, features, cf, stack, bundle, root)
-    _CROSS_FITS[key] = trained
+    _CROSS_FITS[key] = version, trained
     return trained
 
 

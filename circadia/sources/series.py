@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from circadia.schemas import SERIES_SCHEMA
+from circadia.session import materialize
+
+FEATURE_SIGNALS = ("enmo", "anglez", "light", "non_wear_flag", "time_of_day")
 
 
 def _as_list(paths: str | Iterable[str]) -> list[str]:
@@ -41,6 +44,38 @@ def read_series(spark: SparkSession, paths: str | Iterable[str], fmt: str = "par
     return out
 
 
+def read_recordings(spark: SparkSession, root: str, required: tuple[str, ...] = FEATURE_SIGNALS) -> tuple[DataFrame, DataFrame]:
+    """(epochs, skipped) of the header CSV files in folders ``id=<id>`` below ``root``.
+
+    Every file may order its columns in its own way; files of one order are read together, so the number of
+    scans is the number of orders. ``skipped`` has the path of each file that cannot be used, and the reason; files of zero bytes are not listed by Spark.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).load(root).select("path")
+    text = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).option("ignoreCorruptFiles", True).text(root)
+    # Readings are numbers, so only a header has a long word; the first such line of a file is its header.
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    named = text.select(_plain_path(F.col("_metadata.file_path")).alias("file"), place.alias("place"), "value").where(F.col("value").rlike("[A-Za-z_]{4}"))
+    headers = named.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files = materialize(listing.select(_plain_path(F.col("path")).alias("file")).join(headers, "file", "left"))
+    names = F.transform(F.split(F.regexp_replace("header", '["\\r\\ufeff]', ""), ","), F.trim)
+    absent = F.array_except(F.array(*map(F.lit, required)), names)
+    reason = F.when(F.col("header").isNull(), "no readable header").when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+    skipped = files.select(F.col("file").alias("path"), reason.alias("reason")).where("reason is not null")
+    known = {f.name: f for f in SERIES_SCHEMA.fields}
+    out = spark.createDataFrame([], SERIES_SCHEMA)
+    for order in files.where(reason.isNull()).groupBy(names.alias("names")).agg(F.collect_list("file").alias("files")).collect():
+        fields = [known.get(c, StructField(c, StringType())) for c in order["names"] if c != "id"]
+        reader = spark.read.schema(StructType([*fields, known["id"]])).option("header", True).option("basePath", root).option("ignoreCorruptFiles", True)
+        frame = reader.csv(order["files"])
+        out = out.unionByName(frame.select(*[c for c in known if c in frame.columns]), allowMissingColumns=True)
+    return out, skipped
+
+
+def _plain_path(path: Column) -> Column:
+    """A file's path as a reader takes it, from its URL-encoded form."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def union_series(frames: dict[str, DataFrame]) -> DataFrame:
     """Stack epoch tables by column name, tagging each row with the name of its table."""
     out = None

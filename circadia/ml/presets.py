@@ -45,9 +45,18 @@ FOREST_BASE = ForestPreset("forest", trees=200, depth=8, column_sample="all")
 BASE_MODELS = {p.name: p for p in (GBT_BASE, GBT_DEEP_BASE, FOREST_BASE)}
 DEFAULT_BASE_MODELS = ("gbt", "forest")
 
-# Meta learners (level two) besides the linear ones.
-GBT_META = BoostPreset("gbt_meta", rounds=100, depth=3, row_sample=0.8, column_sample="0.8", patience=None)
-FOREST_META = ForestPreset("forest_meta", trees=100, depth=5)
+# Meta learners (level two) besides the linear ones. A depth of 3 gives at most 8 leaves, so a limit of 10
+# needs no setting; a penalty on leaf values is stood in for by larger leaves.
+META_PRESETS = {
+    p.name: p
+    for p in (
+        ForestPreset("forest", trees=100, depth=5),
+        BoostPreset("boosted_sampled", rounds=100, depth=3, row_sample=0.8, column_sample="0.8", patience=None),
+        BoostPreset("boosted_leaves", rounds=100, depth=3, patience=None),
+        BoostPreset("boosted_deep", rounds=200, depth=4, patience=None),
+        BoostPreset("boosted_penalised", rounds=100, depth=3, min_leaf=2, patience=None),
+    )
+}
 
 # Classifiers.
 GBT_CLASSIFIER = BoostPreset("gbt_classifier", rounds=500, depth=5, row_sample=0.8, column_sample="0.8", patience=50)

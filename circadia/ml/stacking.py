@@ -7,7 +7,9 @@ summaries, the meta model and class cuts are projections. No shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -16,12 +18,13 @@ from pyspark.sql import functions as F
 from circadia.functions.ordinal import DEFAULT_CUTS, apply_thresholds, threshold_margin
 from circadia.ml.estimators import fit_regressor
 from circadia.ml.linear import LINEAR_KINDS, fit_linear
-from circadia.ml.presets import FOREST_META, GBT_META
+from circadia.ml.presets import META_PRESETS
 from circadia.ml.store import Bundle
 from circadia.operators import ensemble, metrics
+from circadia.session import materialize
 
 SUMMARIES = ["mean", "std", "min", "max"]
-META_MODELS = ("ridge", "lasso", "ols", "gbt_meta", "forest_meta")
+META_MODELS = (*LINEAR_KINDS, *META_PRESETS)
 
 
 @dataclass
@@ -48,18 +51,20 @@ def meta_predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.drop("features", *[c for c in out.columns if c.startswith("_f_")])
 
 
+def fit_meta(data: DataFrame, inputs: list[str], meta: str, label: str = "sii") -> PipelineModel:
+    """Fit one of META_MODELS on the named columns, unweighted."""
+    if meta in LINEAR_KINDS:
+        return fit_linear(data, inputs, label, kind=meta)
+    if meta in META_PRESETS:
+        return fit_regressor(data, inputs, label, META_PRESETS[meta])
+    raise ValueError(f"unknown meta model '{meta}', expected one of {META_MODELS}")
+
+
 def fit_stack(wide: DataFrame, base_names: list[str], meta: str = "ridge", mode: str = "chained", label: str = "sii") -> Stack:
     """Unweighted meta fit on all out-of-fold rows, cuts tuned on its in-sample predictions."""
     data = stack_inputs(wide, base_names, mode)
     inputs = list(base_names) + SUMMARIES
-    if meta in LINEAR_KINDS:
-        model = fit_linear(data, inputs, label, kind=meta)
-    elif meta == "gbt_meta":
-        model = fit_regressor(data, inputs, label, GBT_META)
-    elif meta == "forest_meta":
-        model = fit_regressor(data, inputs, label, FOREST_META)
-    else:
-        raise ValueError(f"unknown meta model '{meta}', expected one of {META_MODELS}")
+    model = fit_meta(data, inputs, meta, label)
     preds = meta_predict(model, data).select("id", F.col(label).cast("double").alias(label), "pred").persist()
     cut_row = metrics.fit_thresholds(preds, label, "pred").collect()[0]
     cuts = (cut_row["t1"], cut_row["t2"], cut_row["t3"])
@@ -152,3 +157,29 @@ def cross_fitted_stack_score(
         out = out.unionByName(p)
     s = metrics.score_groups(out.withColumn("_g", F.lit(meta)), label, "pred", "cls", ["_g"]).collect()[0]
     return {"rmse": s["rmse"], "accuracy": s["accuracy"], "qwk": s["qwk"]}
+
+
+def compare_meta_models(
+    wide: DataFrame, base_names: list[str], metas: tuple[str, ...] = META_MODELS, label: str = "sii", parallelism: int = 8
+) -> tuple[dict[str, Stack], DataFrame]:
+    """Every meta model fitted on an out-of-fold table (id, fold, label, base predictions), and their scores.
+
+    ``cv_rmse`` is taken over all rows, each predicted by a fit without its fold; the other scores are in-sample.
+    """
+    inputs = [*base_names, *SUMMARIES]
+    folds = sorted(r["fold"] for r in wide.select("fold").distinct().collect())
+    data = materialize(stack_inputs(wide, base_names).drop("fold").join(wide.select("id", "fold"), "id"))
+
+    def held_out(task: tuple[str, int]) -> DataFrame:
+        meta, fold = task
+        model = fit_meta(data.where(F.col("fold") != fold), inputs, meta, label)
+        held = meta_predict(model, data.where(F.col("fold") == fold))
+        return held.select(F.lit(meta).alias("meta_model"), F.pow(F.col("pred") - F.col(label), 2).alias("loss"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        stacks = dict(zip(metas, pool.map(lambda m: fit_stack(wide, base_names, m, label=label), metas)))
+        parts = list(pool.map(held_out, [(m, f) for m in metas for f in folds]))
+    losses = reduce(DataFrame.unionByName, parts).groupBy("meta_model").agg(F.sqrt(F.avg("loss")).alias("cv_rmse"))
+    rows = [(m, *[s.scores[k] for k in ("rmse", "accuracy", "qwk")]) for m, s in stacks.items()]
+    fitted = wide.sparkSession.createDataFrame(rows, "meta_model string, rmse double, accuracy double, qwk double")
+    return stacks, fitted.join(losses, "meta_model", "left")

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circadia.functions.ordinal import round_to_class
+from circadia.functions.ordinal import apply_thresholds, round_to_class
 from circadia.ml import diagnostics, estimators
 from circadia.ml.crossfit import CrossFit, cross_fit, fold_table
 from circadia.ml.design import design_matrix, feature_names
 from circadia.ml.presets import DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
-from circadia.ml.stacking import Stack, fit_stack, predict_single, predict_stack, score_folds
+from circadia.ml.stacking import Stack, compare_meta_models, fit_stack, predict_single, predict_stack, score_folds
 from circadia.ml.store import Bundle, load_bundle, save_bundle
 from circadia.operators import cleaning as cl
 from circadia.operators import ensemble, metrics
@@ -202,6 +202,60 @@ def stack_meta_training_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(s.name, s.scores["rmse"], s.scores["accuracy"], s.scores["qwk"])], "meta_model string, rmse double, accuracy double, qwk double")
 
 
+def read_out_of_fold(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """An out-of-fold table from a header CSV, and the names of its base models."""
+    from circadia.sources.tables import read_table
+
+    wide = read_table(spark, path)
+    require_columns(wide, ["id", LABEL], "out-of-fold table")
+    return wide, [c for c in wide.columns if c not in ("id", "fold", LABEL)]
+
+
+def save_stack(spark: SparkSession, stack: Stack, path: str) -> None:
+    """Save a meta model with its inputs and cuts, and its scores as text."""
+    save_bundle(spark, Bundle([], {}, meta=stack.model, meta_name=stack.name, meta_inputs=stack.inputs, meta_cuts=list(stack.cuts)), path)
+    scores = [(stack.name, 0, k, None if stack.scores[k] is None else float(stack.scores[k])) for k in ("rmse", "accuracy", "qwk")]
+    score_store.write_scores(spark.createDataFrame(scores, score_store.SCORE_SCHEMA), f"{path}/scores")
+
+
+def run_meta_training(spark: SparkSession, input_path: str, output_path: str, meta: str = "ridge") -> Stack:
+    """Entry point: an out-of-fold CSV in; the saved meta model, its cuts and its scores out."""
+    wide, base_names = read_out_of_fold(spark, input_path)
+    stack = fit_stack(wide, base_names, meta)
+    save_stack(spark, stack, output_path)
+    return stack
+
+
+def meta_model_comparison(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Fit, save and score every meta model on one out-of-fold CSV that also has a fold column."""
+    wide, base_names = read_out_of_fold(spark, input_path)
+    require_columns(wide, ["fold"], "out-of-fold table")
+    stacks, scores = compare_meta_models(wide, base_names)
+    for name, stack in stacks.items():
+        save_stack(spark, stack, f"{output_path}/{name}")
+    return scores
+
+
+def sensor_feature_uplift_job(spark: SparkSession, tables: str, model: str = "forest", presets: dict | None = None) -> DataFrame:
+    """Out-of-fold scores of one base model with and without the sensor features.
+
+    Both fits use the same folds; participants without recordings stay in, their gaps filled with the means
+    of the training rows. Scores are given for all participants and for those with recordings.
+    """
+    recorded = sensor_plans.series(spark, tables).select("id").distinct().withColumn("recorded", F.lit(True))
+    parts = []
+    for name, with_sensor in (("table", False), ("table_sensor", True)):
+        prepared = materialize(_prepared_labelled(spark, tables, with_sensor))
+        oof = cross_fit(prepared, feature_names(prepared), (model,), presets=presets).oof
+        parts.append(oof.select("id", LABEL, "pred", F.lit(name).alias("feature_set")))
+    scored = parts[0].unionByName(parts[1]).join(recorded, "id", "left").withColumn("cls", apply_thresholds("pred"))
+    cohorts = F.explode(F.when(F.col("recorded"), F.array(F.lit("all"), F.lit("recorded"))).otherwise(F.array(F.lit("all"))))
+    keys = ["feature_set", "cohort"]
+    scores = metrics.score_groups(scored.withColumn("cohort", cohorts), LABEL, "pred", "cls", keys)
+    every = spark.createDataFrame([(s, c) for s in ("table", "table_sensor") for c in ("all", "recorded")], "feature_set string, cohort string")
+    return every.join(scores, keys, "left").select(*keys, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "rmse", "accuracy", "qwk")
+
+
 def stack_cross_fitted_score_job(spark: SparkSession, tables: str) -> DataFrame:
     """Meta model scored on held-out folds of the out-of-fold table, beside its in-sample score."""
     from circadia.ml.stacking import cross_fitted_stack_score

@@ -173,29 +173,19 @@ def behaviour_features(series: DataFrame, cfg: FeatureConfig = DEFAULT_CONFIG) -
 def hourly_profile(series: DataFrame) -> DataFrame:
     """Average-day profile: (id, hour 0..23, mean_enmo, worn_rows), 24 rows per worn id.
 
-    One ``groupBy(id)`` builds all 24 slots, then ``inline`` expands them;
-    no cross join with an hour grid is needed to fill empty hours.
+    Epochs are averaged per (id, hour); the at most 24 results of a participant then become a map, from
+    which every hour is read, so empty hours need no join with a grid of hours.
     """
-    worn = series.where(F.col("non_wear_flag") == F.lit(0.0))
-    e = epochs(worn)
-    slot = F.floor(F.col("hour"))
-    aggs = []
-    for h in range(HOURS):
-        aggs.append(F.avg(F.when(slot == F.lit(h), F.col("enmo"))).alias(f"_mean_{h}"))
-        aggs.append(F.count_if(slot == F.lit(h)).alias(f"_rows_{h}"))
-    agg = e.groupBy("id").agg(*aggs)
-    slots = _profile_slots()
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(h).cast("int").alias("hour"),
-                slots[h].alias("mean_enmo"),
-                F.col(f"_rows_{h}").cast("long").alias("worn_rows"),
-            )
-            for h in range(HOURS)
-        ]
+    worn = epochs(series.where(F.col("non_wear_flag") == F.lit(0.0)))
+    hours = worn.groupBy("id", F.floor("hour").cast("int").alias("slot")).agg(F.avg("enmo").alias("mean"), F.count(F.lit(1)).alias("rows"))
+    agg = hours.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("slot", F.struct("mean", "rows")))).alias("found"))
+    filled = agg.select("id", "found", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))).alias("hour")).withColumn("at", F.try_element_at("found", F.col("hour")))
+    return filled.select(
+        "id",
+        "hour",
+        F.when(F.col("at").isNull(), F.lit(0.0)).otherwise(F.col("at.mean")).alias("mean_enmo"),
+        F.coalesce("at.rows", F.lit(0)).cast("long").alias("worn_rows"),
     )
-    return agg.select("id", F.inline(entries))
 
 
 # DuckDB statement giving the same rows as series_features(actigraphy); the

@@ -160,13 +160,15 @@ def forest_classifier_fit_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def early_stopped_boosting_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Per fold: boost on the other folds, stop after 50 rounds without a lower held-out RMSE."""
+    """Per fold: boost on the other folds, stop after 50 rounds without a lower held-out RMSE; models are saved."""
     prepared, names = _labelled_features(spark, tables)
     folded = fold_table(prepared)
     preset = BoostPreset("gbt_early", rounds=500, depth=5, patience=50)
+    root = scratch_path(spark, "early-stopped")
 
     def run(fold: int):
         res = estimators.fit_early_stopped(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold), names, LABEL, preset)
+        res.model.write().overwrite().save(f"{root}/fold={fold}")
         return fold, res.rounds, float(res.valid_rmse)
 
     with ThreadPoolExecutor(max_workers=5) as pool:

@@ -1,4 +1,4 @@
-"""Benchmark passages in training text: rare word sequences find them, an alignment scores them."""
+"""Benchmark passages in training text: shared word sequences find them, an alignment scores them."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ from circadia.llm.words import sequence_hashes, word_hashes
 from circadia.session import materialize
 
 SEED_WORDS = 4
-#: A seed is too common if this many times as many documents hold it as the median seed of its item.
-COMMON = 8
 #: Seeds whose offsets between passage and item fall in one stretch of this many words share an alignment.
 STRETCH = 64
 SLACK = 16
@@ -72,8 +70,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, leaked: float = LE
     """(doc_id, item_id, start_word, score) for every document that holds a copy of an item, edited or not.
 
     ``score`` is 1 for a full copy; ``start_word`` is near where it begins. All documents are searched for
-    the items' 4-word sequences; those that are common for their item seed nothing. Texts and items under
-    four words, missing ones included, and rows without id hold and match nothing. Of several copies of an
+    the items' 4-word sequences, and every place that holds one is aligned: a sequence may be common only
+    because the leak itself was copied often. Texts and items under four words, missing ones included, and rows without id hold and match nothing. Of several copies of an
     item in one document, the best is returned.
     """
     spark = docs.sparkSession
@@ -94,12 +92,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, leaked: float = LE
                 doc_ids = np.repeat(frame["doc_id"].to_numpy(np.int64), [len(s) for s in seeds])
                 yield pd.DataFrame({"doc_id": doc_ids, "seed": np.concatenate(seeds), "doc_at": np.concatenate(places)})
 
-    met = materialize(docs.mapInPandas(hits, "doc_id long, seed long, doc_at int").join(seeds, "seed"))
-    spread = met.groupBy("item_id", "item_at").agg(F.count(F.lit(1)).alias("held"))
-    usual = spread.groupBy("item_id").agg(F.median("held").alias("usual"))
-    rare = spread.join(usual, "item_id").where(F.col("held") <= COMMON * F.col("usual")).select("item_id", "item_at")
+    met = docs.mapInPandas(hits, "doc_id long, seed long, doc_at int").join(seeds, "seed")
     offset = F.floor((F.col("doc_at") - F.col("item_at")) / STRETCH).cast("int")
-    places = materialize(met.join(rare, ["item_id", "item_at"]).select("doc_id", "item_id", (offset * STRETCH).alias("offset")).distinct())
+    places = materialize(met.select("doc_id", "item_id", (offset * STRETCH).alias("offset")).distinct())
 
     holders = spark.sparkContext.broadcast(key_filter(places, "doc_id"))
 

@@ -22,7 +22,8 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 NAME = r"(?<!\p{L})(?:" + "|".join(MALE + FEMALE) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 ANY = "|".join((EMAIL, PHONE, ADDRESS, CARD, NAME))
 
-#: Given names that surrogates draw from, by gender and script.
+#: Given names that surrogates draw from, by gender and script, in the first LISTED draws; later ones are made up.
+LISTED = 3
 GIVEN = {
     ("m", "latin"): ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Leo", "Max", "Oscar", "Paul", "Victor"),
     ("f", "latin"): ("Alice", "Clara", "Diana", "Emma", "Eva", "Ida", "Julia", "Laura", "Maria", "Nina", "Sofia", "Vera"),
@@ -88,11 +89,13 @@ def surrogate_identities(entities: DataFrame, key: str) -> DataFrame:
         surname = " ".join(f"when '{s}' then concat({', '.join(f'{_sql_list(v)}[{_byte(str(i))} % {len(v)}]' for i in range(4 + min(attempt, 20)))})" for s, v in SYLLABLES.items())
         octets = f"array_join(transform(split(identity, '[.]'), (c, i) -> cast(1 + {_byte('i')} % 254 as string)), '.')"
         tail = "regexp_extract(identity, '[.][^.]+$', 0)"
-        made = f"""case kind
+        given = " ".join(f"when kind like 'given {sex} {script} %' then lower({_sql_list(v)}[{_byte('0')} % {len(v)}])" for (sex, script), v in GIVEN.items())
+        made = f"""case if(kind like 'given %', 'name', kind)
             when 'email' then concat('{"x" * max(0, attempt - 8)}', {_disguised(f"substring(identity, 1, length(identity) - length({tail}))")}, {tail})
             when 'address' then {octets}
             when 'name' then case {script} {surname} end
             else {_renumbered('identity')} end"""
+        made = f"case {given} else {made} end" if attempt < LISTED else made
         drawn = drawn.withColumn("made", F.expr(made))
         drawn = drawn.withColumn("made", F.expr(f"if(kind = 'card', concat(substring(made, 1, 15), (10 - {_CHECK_SUM} % 10) % 10), made)"))
         free = drawn.join(real, ["kind", "made"], "left_anti")
@@ -104,18 +107,26 @@ def surrogate_identities(entities: DataFrame, key: str) -> DataFrame:
     return settled
 
 
-def rendered(forms: DataFrame, key: str) -> DataFrame:
+def with_given_names(forms: DataFrame) -> DataFrame:
+    """``forms`` with given_kind and given, which set apart the people of one family name, gender and script."""
+    words = F.split("entity", " ")
+    gender = F.when(F.regexp_replace(words[0], "[.]", "").isin(*MALE), "m").otherwise("f")
+    script = F.when(F.col("entity").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    named = (F.col("kind") == "name") & (F.size(words) > 2)
+    return forms.withColumn("given_kind", F.when(named, F.concat_ws(" ", F.lit("given"), gender, script, "identity"))).withColumn("given", F.when(named, F.lower(words[1])))
+
+
+def _cased(made: str, like: Column) -> Column:
+    """A name in capitals if ``like`` is, else with a capital first letter."""
+    return F.when(like == F.upper(like), F.upper(made)).otherwise(F.concat(F.upper(F.substring(made, 1, 1)), F.expr(f"substring({made}, 2)")))
+
+
+def rendered(forms: DataFrame) -> DataFrame:
     """(entity, surrogate): each notation of an entity, written with its new identity."""
     digit = "substring(made, length(regexp_replace(substring(entity, 1, i + 1), '[^0-9]', '')), 1)"
     redone = f"array_join(transform(split(entity, ''), (c, i) -> if(c rlike '[0-9]', {digit}, c)), '')"
     words = F.split("entity", " ")
-    gender = F.when(F.regexp_replace(words[0], "[.]", "").isin(*MALE), "m").otherwise("f")
-    given = F.lit(None).cast("string")
-    for (sex, script), names in GIVEN.items():
-        pick = F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(F.lit(key), words[1]), F.lit(len(names))) + 1).cast("int"))
-        given = F.when((gender == sex) & (F.col("entity").rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")), pick).otherwise(given)
-    family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper("made")).otherwise(F.concat(F.upper(F.substring("made", 1, 1)), F.expr("substring(made, 2)")))
-    name = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family)
+    name = F.concat_ws(" ", words[0], F.when(F.col("made_given").isNotNull(), _cased("made_given", words[1])), _cased("made", F.element_at(words, -1)))
     shown = F.when(F.col("kind") == "name", name).when(F.col("kind").isin("phone", "card"), F.expr(redone)).otherwise(F.col("made"))
     return forms.select("entity", shown.alias("surrogate"))
 
@@ -130,8 +141,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.drop("replaced").withColumn("_row", F.xxhash64("doc_id", "text"))
     found = materialize(rows.select("_row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("entity")))
     forms = found.select("entity").distinct().withColumn("kind", kind_of(F.col("entity")))
-    forms = materialize(forms.withColumn("identity", identity_of(F.col("kind"), F.col("entity"))))
-    surrogates = rendered(forms.join(surrogate_identities(forms, key), ["kind", "identity"]), key)
+    forms = materialize(with_given_names(forms.withColumn("identity", identity_of(F.col("kind"), F.col("entity")))))
+    people = forms.where("given is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("identity"))
+    made = surrogate_identities(forms.select("kind", "identity").unionByName(people), key)
+    surrogates = rendered(forms.join(made, ["kind", "identity"]).join(made.toDF("given_kind", "given", "made_given"), ["given_kind", "given"], "left"))
     changes = found.join(surrogates, "entity").groupBy("_row").agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("_new"))
     joined = rows.join(changes, "_row", "left")
     parts = joined.withColumn("_old", F.when(F.col("_new").isNotNull(), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))

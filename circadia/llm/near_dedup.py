@@ -1,6 +1,6 @@
 """Near-duplicate documents by a multi-index Hamming join over minhash signatures.
 
-A document is the set of its 4-word sequences. Its signature keeps the low 16 bits of each of 64
+A document is the set of its word sequences of one length. Its signature keeps the low 16 bits of each of 64
 minhashes. Two signatures that differ in at most SLOT_DISTANCE slots have, among CHUNKS chunks, one with
 at most SLOT_DISTANCE // CHUNKS differing slots; so every chunk is indexed once for each choice of slots
 that may differ, and all pairs within the distance meet under an equal key. At a similarity of 0.8 a slot
@@ -23,6 +23,7 @@ from circadia.llm.tables import key_filter, may_hold, text_table
 from circadia.llm.words import PIECE_BYTES, mix, sequence_hashes, word_hashes
 from circadia.session import materialize
 
+#: Words of a sequence, unless the caller names another number. Longer sequences link fewer texts.
 WORDS = 4
 SIMILARITY_PERCENT = 80
 SLOTS = 64
@@ -70,12 +71,12 @@ def _short(slots: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(half, axis=2)
 
 
-def _signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signed(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         held: list[tuple] = []
         size = 0
         for doc_id, words in zip(frame["doc_id"], word_hashes(frame["text"])):
-            held.append((doc_id, shingle_set(words)))
+            held.append((doc_id, shingle_set(words, n)))
             size += 8 * len(words)
             if size > 4 * PIECE_BYTES:
                 yield _signed_rows(held)
@@ -197,7 +198,7 @@ def _confirmed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(links, columns=["a", "b"])
 
 
-def confirmed_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, sets: DataFrame, n: int = WORDS) -> DataFrame:
     """Links (a, b) between set ids with the same components as all pairs that are similar enough."""
     spark = docs.sparkSession
     known = sets.select(F.col("set_id").alias("id"), F.col("n").cast("int").alias("n"), "signature")
@@ -214,7 +215,7 @@ def confirmed_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
             found: list[tuple] = []
             size = 0
             for words in word_hashes(frame["text"]):
-                shingles = shingle_set(words)
+                shingles = shingle_set(words, n)
                 key = _set_id(shingles)
                 if key is not None and may_hold(wanted_sets.value, np.array([key]))[0]:
                     found.append((key, shingles.tobytes()))
@@ -230,17 +231,17 @@ def confirmed_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return whole.mapInPandas(_confirmed, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
+def near_duplicates(docs: DataFrame, n: int = WORDS) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text), by n-word sequences.
 
     Equal sets are one node of the link graph, so copies are never expanded into pairs. ``component_id``
     is the smallest doc_id reachable. Missing, empty and blank texts have no shingles and stand alone.
     Rows that repeat a doc_id are treated alike; a row without doc_id links its group but never names it.
     """
     docs = docs.select("doc_id", "text")
-    signed = materialize(docs.mapInPandas(_signed, "doc_id long, n long, set_id long, signature binary"))
+    signed = materialize(docs.mapInPandas(lambda frames: _signed(frames, n), "doc_id long, n long, set_id long, signature binary"))
     sets = materialize(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("signature").alias("signature")))
-    groups = connected_components(confirmed_links(docs, sets))
+    groups = connected_components(confirmed_links(docs, sets, n))
     grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("set_id", "component_id")
@@ -252,12 +253,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, n: int = WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; rows without doc_id stay."""
-    extra = near_duplicates(docs).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_extra")).distinct()
+    extra = near_duplicates(docs, n).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_extra")).distinct()
     return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the whole documents table."""
-    return near_duplicates(text_table(spark, tables, "documents"))
+    return near_duplicates(text_table(spark, tables, "documents"), 4)

@@ -24,8 +24,8 @@ def good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group that shares four fifths of its 5-word sequences."""
+    return drop_near_duplicates(docs, 5)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

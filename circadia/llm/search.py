@@ -51,7 +51,9 @@ def _block_top(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataF
     rows = []
     if len(queries) and len(vectors):
         ids, asking = vectors["id"].to_numpy(np.int64), queries["id"].to_numpy(np.int64)
-        best = bounded_top(np.stack(vectors["v"]).astype(np.float64), np.stack(queries["v"]).astype(np.float64), k + 1)
+        # A query's own rows are left out below, so as many more are asked for.
+        own = int(vectors["id"].value_counts().reindex(asking, fill_value=0).max())
+        best = bounded_top(np.stack(vectors["v"]).astype(np.float64), np.stack(queries["v"]).astype(np.float64), k + own)
         for query, (near, scores) in zip(asking, best):
             other = ids[near] != query
             near, scores = ids[near][other], scores[other].astype(np.int64)

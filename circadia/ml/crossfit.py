@@ -1,9 +1,9 @@
 """Cross-fitting base models: stratified folds, class weights, fold models, out-of-fold rows.
 
-The folded design table is persisted once. Each (model, fold) fit is an
-independent distributed MLlib job; they are submitted concurrently from a
-small thread pool, which keeps a cluster busy when single fits are too small
-to fill it. Out-of-fold predictions of all fits are one union of held-out
+The folded design table is persisted once. Boosters that stop early grow side by
+side in shared passes over it. Every other (model, fold) fit is an independent
+distributed MLlib job; they are submitted concurrently from a small thread pool,
+which keeps a cluster busy when single fits are too small to fill it. Out-of-fold predictions of all fits are one union of held-out
 ``transform``s, scored for every (model, fold) in one grouped job.
 """
 
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circadia.functions.ordinal import DEFAULT_CUTS, apply_thresholds, round_to_class
-from circadia.ml.estimators import WEIGHT_COL, EarlyStopped, fit_early_stopped, fit_regressor
+from circadia.ml.boosting import Task, grow
+from circadia.ml.estimators import WEIGHT_COL, fit_regressor
 from circadia.ml.presets import BASE_MODELS, DEFAULT_BASE_MODELS, BoostPreset
 from circadia.operators import metrics
 from circadia.operators.folds import class_weights, stratified_folds
@@ -69,7 +70,7 @@ def cross_fit(
     weights = class_weights(folded, LABEL, "fold", k, weight_power).collect() if weighted else []
     by_fold = {}
     for r in weights:
-        by_fold.setdefault(r["fold"], {})[r[LABEL]] = r["weight"]
+        by_fold.setdefault(r["fold"], {})[int(r[LABEL])] = float(r["weight"])
 
     def training(fold: int) -> DataFrame:
         train = folded.where(F.col("fold") != fold)
@@ -83,17 +84,15 @@ def cross_fit(
 
     def fit(task: tuple[str, int]):
         name, fold = task
-        preset = chosen[name]
-        train, valid = training(fold), folded.where(F.col("fold") == fold)
-        wcol = WEIGHT_COL if weighted else None
-        if isinstance(preset, BoostPreset) and early_stopping and preset.patience:
-            res: EarlyStopped = fit_early_stopped(train, valid, features, LABEL, preset, wcol)
-            return task, res.model, res.rounds, res.curve
-        return task, fit_regressor(train, features, LABEL, preset, wcol), None, None
+        return task, fit_regressor(training(fold), features, LABEL, chosen[name], WEIGHT_COL if weighted else None), None, None
 
+    stopping = lambda preset: isinstance(preset, BoostPreset) and early_stopping and preset.patience
     tasks = [(m, f) for m in model_names for f in range(1, k + 1)]
+    together = [t for t in tasks if stopping(chosen[t[0]])]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit, tasks))
+        others = pool.map(fit, [t for t in tasks if t not in together])
+        grown = grow(folded, features, LABEL, [Task(m, chosen[m], f, by_fold.get(f)) for m, f in together], ID) if together else []
+        results = [(t, PipelineModel([g.model]), g.rounds, g.curve) for t, g in zip(together, grown)] + list(others)
     models = {t: m for t, m, _, _ in results}
     rounds = {t: r for t, _, r, _ in results if r is not None}
     curves = {t: c for t, _, _, c in results if c is not None}

@@ -4,22 +4,15 @@ Every fitted model is a ``PipelineModel``: a gap filler (fitted means of the
 training rows), a vector assembler and the estimator, so scoring new rows and
 saving/loading need no extra bookkeeping.
 
-Boosting with patience: MLlib grows the same first k trees whatever
-``maxIter`` is (same seed), so the booster is grown in widening steps, the
-validation loss of every round is read with ``evaluateEachIteration`` (one
-distributed pass per step), and growth stops once ``patience`` rounds pass
-without a new minimum. The kept model is the grown one cut at its best round.
+Boosters that stop early, and classifiers of several classes, are grown by ``circadia.ml.boosting``.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circadia.ml.design import assembler, fill_values, filler
@@ -74,155 +67,6 @@ def fit_regressor(train: DataFrame, names: list[str], label: str, preset, weight
     return _pipeline(names, fills, est).fit(data)
 
 
-@dataclass
-class EarlyStopped:
-    model: PipelineModel
-    rounds: int
-    valid_rmse: float
-    curve: list[float]  # validation RMSE after each round of the longest fit
-
-
-def validation_curve(model: PipelineModel, valid: DataFrame, label: str, weight: str | None = None) -> list[float]:
-    """RMSE on ``valid`` after each boosting round of a fitted booster pipeline."""
-    booster = model.stages[-1]
-    if weight is None and booster.isSet(booster.weightCol):
-        weight = booster.getOrDefault(booster.weightCol)
-    prepared = model.stages[0].transform(_with_label(valid, label, weight))
-    prepared = model.stages[1].transform(prepared)
-    if weight:
-        prepared = prepared.withColumn(weight, F.lit(1.0))  # unweighted validation loss
-    mse = booster.evaluateEachIteration(prepared, "squared")
-    return [math.sqrt(max(v, 0.0)) for v in mse]
-
-
-def fit_early_stopped(
-    train: DataFrame,
-    valid: DataFrame,
-    names: list[str],
-    label: str,
-    preset: BoostPreset,
-    weight: str | None = None,
-    first_step: int = 100,
-) -> EarlyStopped:
-    """Boost until ``patience`` rounds pass without a lower validation RMSE (or ``preset.rounds``)."""
-    patience = preset.patience or preset.rounds
-    rounds = min(preset.rounds, max(first_step, patience + 1))
-    while True:
-        model = fit_regressor(train, names, label, preset, weight, rounds)
-        curve = validation_curve(model, valid, label, weight)
-        best = stopping_round(curve, patience)
-        if best + patience <= rounds or rounds >= preset.rounds:
-            break
-        rounds = min(preset.rounds, max(2 * rounds, best + patience))
-    return EarlyStopped(truncated(model, best), best, curve[best - 1], curve[: best + patience])
-
-
-def stopping_round(curve: list[float], patience: int) -> int:
-    """The best round, from 1, when rounds end as soon as ``patience`` of them bring no new lowest loss."""
-    best = 0
-    for at, loss in enumerate(curve):
-        if loss < curve[best]:
-            best = at
-        elif at - best >= patience:
-            break
-    return best + 1
-
-
-def truncated(model: PipelineModel, rounds: int) -> PipelineModel:
-    """The same boosted model with its first ``rounds`` trees only."""
-    booster = model.stages[-1]
-    if rounds >= booster.getNumTrees:
-        return model
-    java, gateway = booster._java_obj, SparkSession.active().sparkContext._gateway
-    package = gateway.jvm.org.apache.spark.ml.regression
-    trees, weights = gateway.new_array(package.DecisionTreeRegressionModel, rounds), gateway.new_array(gateway.jvm.double, rounds)
-    grown, grown_weights = java.trees(), java.treeWeights()
-    for k in range(rounds):
-        trees[k], weights[k] = grown[k], grown_weights[k]
-    kept = package.GBTRegressionModel(java.uid(), trees, weights)
-    kept.set(kept.labelCol(), LABEL_COL)
-    return PipelineModel([*model.stages[:-1], GBTRegressionModel(kept)])
-
-
-# --- classifiers -----------------------------------------------------------------
-
-
-@dataclass
-class OneVsRestBooster:
-    """One binary booster per class; probabilities normalised to sum to 1.
-
-    A class absent from the training rows has no booster and probability 0.
-    """
-
-    models: dict[int, PipelineModel]
-    classes: int = 4
-
-    def probabilities(self, df: DataFrame, id_col: str = "id") -> DataFrame:
-        from pyspark.ml.functions import vector_to_array
-
-        base = df
-        cols = []
-        for c, m in sorted(self.models.items()):
-            name = f"_p{c}"
-            scored = m.transform(base).withColumn(name, vector_to_array("probability")[1])
-            base = scored.drop("features", "rawPrediction", "probability", "prediction", *[x for x in scored.columns if x.startswith("_f_")])
-            cols.append(c)
-        total = sum([F.col(f"_p{c}") for c in cols[1:]], F.col(f"_p{cols[0]}"))
-        out = [F.col(id_col)]
-        for c in range(self.classes):
-            out.append((F.col(f"_p{c}") / total).alias(f"p{c}") if c in self.models else F.lit(0.0).alias(f"p{c}"))
-        return base.select(*out)
-
-
-def fit_boosted_classifier(
-    train: DataFrame,
-    names: list[str],
-    label: str,
-    preset: BoostPreset,
-    weight: str | None = None,
-    classes: int = 4,
-    parallel=None,
-    valid: DataFrame | None = None,
-) -> OneVsRestBooster:
-    """Multiclass boosting as one-against-rest binary GBTs (fitted concurrently when ``parallel`` is given).
-
-    With ``valid``, each binary booster stops at the first round that does not
-    lower its held-out log-loss (MLlib's validation indicator).
-    """
-    present = sorted(int(r[0]) for r in train.select(F.col(label).cast("int")).distinct().collect() if r[0] is not None)
-    fills = fill_values(train, names)
-    source = train.withColumn("_valid", F.lit(False))
-    if valid is not None:
-        held = valid.withColumn("_valid", F.lit(True))
-        if weight and weight in source.columns and weight not in held.columns:
-            held = held.withColumn(weight, F.lit(1.0))
-        source = source.unionByName(held, allowMissingColumns=True)
-
-    def fit_one(c: int) -> tuple[int, PipelineModel]:
-        data = source.withColumn(LABEL_COL, (F.col(label).cast("int") == F.lit(c)).cast("double"))
-        if weight and weight not in data.columns:
-            data = data.withColumn(weight, F.lit(1.0))
-        est = GBTClassifier(
-            maxIter=preset.rounds,
-            maxDepth=preset.depth,
-            stepSize=preset.learning_rate,
-            subsamplingRate=preset.row_sample,
-            featureSubsetStrategy=preset.column_sample,
-            minInstancesPerNode=preset.min_leaf,
-            seed=preset.seed,
-            labelCol=LABEL_COL,
-            featuresCol="features",
-        )
-        if weight:
-            est = est.setWeightCol(weight)
-        if valid is not None:
-            est = est.setParams(validationIndicatorCol="_valid", validationTol=0.0)
-        return c, _pipeline(names, fills, est).fit(data)
-
-    pairs = list(parallel.map(fit_one, present)) if parallel else [fit_one(c) for c in present]
-    return OneVsRestBooster(dict(pairs), classes)
-
-
 def fit_forest_classifier(train: DataFrame, names: list[str], label: str, preset: ForestPreset, weight: str | None = None) -> PipelineModel:
     data = train.withColumn(LABEL_COL, F.col(label).cast("double"))
     if weight and weight not in data.columns:

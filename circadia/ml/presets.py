@@ -26,6 +26,9 @@ class BoostPreset:
     patience: int | None = 50
     learning_rate: float = LEARNING_RATE
     seed: int = SEED
+    leaves: int | None = None  # most leaves of a tree
+    penalty: float = 0.0  # added to the rows of a leaf, which shrinks its value
+    own_rows: bool = False  # stop by part of the training rows, not by the held-out fold
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,19 @@ class ForestPreset:
 
 # Base regressors (level one).
 GBT_BASE = BoostPreset("gbt", rounds=500, depth=5, row_sample=0.8, column_sample="0.8", patience=50)
-GBT_DEEP_BASE = BoostPreset("gbt_deep", rounds=500, depth=6, min_leaf=30, patience=50)
 FOREST_BASE = ForestPreset("forest", trees=200, depth=8, column_sample="all")
 
-BASE_MODELS = {p.name: p for p in (GBT_BASE, GBT_DEEP_BASE, FOREST_BASE)}
+BASE_MODELS = {p.name: p for p in (GBT_BASE, FOREST_BASE)}
 DEFAULT_BASE_MODELS = ("gbt", "forest")
 
+# Boosters to choose from, as regressors or classifiers; all stop after 50 rounds without gain.
+BOOSTERS = (
+    BoostPreset("boosted_sampled", rounds=500, depth=5, row_sample=0.8, column_sample="0.8"),
+    BoostPreset("boosted_leaves", rounds=500, depth=6, leaves=20, min_leaf=30),
+    BoostPreset("boosted_penalised", rounds=1000, depth=6, penalty=5.0),
+    BoostPreset("boosted_plain", rounds=500, depth=6, own_rows=True),
+)
+
 # Meta learners (level two) besides the linear ones. A depth of 3 gives at most 8 leaves, so a limit of 10
 # needs no setting; a penalty on leaf values is stood in for by larger leaves.
 META_PRESETS = {
@@ -59,6 +69,6 @@ META_PRESETS = {
 }
 
 # Classifiers.
-GBT_CLASSIFIER = BoostPreset("gbt_classifier", rounds=500, depth=5, row_sample=0.8, column_sample="0.8", patience=50)
+GBT_CLASSIFIER = BoostPreset("gbt_classifier", rounds=500, depth=5, row_sample=0.8, column_sample="0.8")
 FOREST_CLASSIFIER = ForestPreset("forest_classifier", trees=200, depth=8, column_sample="sqrt")
 

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circadia.functions.ordinal import apply_thresholds, round_to_class
 from circadia.ml import diagnostics, estimators
+from circadia.ml.boosting import Task, grow
 from circadia.ml.crossfit import CrossFit, cross_fit, fold_table
 from circadia.ml.design import design_matrix, feature_names
-from circadia.ml.presets import DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
+from circadia.ml.presets import BOOSTERS, DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
 from circadia.ml.stacking import Stack, compare_meta_models, fit_stack, predict_single, predict_stack, score_folds
 from circadia.ml.store import Bundle, load_bundle, save_bundle
 from circadia.operators import cleaning as cl
@@ -130,24 +131,33 @@ def forest_regressor_fit_job(spark: SparkSession, tables: str) -> DataFrame:
     return model.transform(prepared).select("id", F.col("prediction").alias("pred"))
 
 
+def balanced_class_weights(rows: DataFrame, label: str) -> dict[int, float]:
+    """Per class the number of rows over the number of classes times the class's own rows."""
+    counts = {r["c"]: r["count"] for r in rows.groupBy(F.col(label).cast("int").alias("c")).count().collect() if r["c"] is not None}
+    return {c: sum(counts.values()) / (len(counts) * n) for c, n in counts.items()}
+
+
 def _class_table(probs: DataFrame) -> DataFrame:
     from circadia.functions.ordinal import argmax_class
 
     return probs.select("id", "p0", "p1", "p2", "p3", argmax_class(["p0", "p1", "p2", "p3"]).alias("cls"))
 
 
+def class_probabilities(scored: DataFrame) -> DataFrame:
+    """id and p0..p3 of rows that a boosted classifier has scored."""
+    return scored.select("id", *[F.col("probability")[c].alias(f"p{c}") for c in range(4)])
+
+
 def boosted_classifier_fit_job(spark: SparkSession, tables: str, balanced: bool = False) -> DataFrame:
-    """In-sample class probabilities and class of one-against-rest boosters (models saved)."""
+    """In-sample class probabilities and class of one booster for all classes (model saved).
+
+    With no held-out fold, a tenth of the rows decides when it stops.
+    """
     prepared, names = _labelled_features(spark, tables)
-    data = estimators.balanced_weights(prepared, LABEL, 1.0) if balanced else prepared
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        model = estimators.fit_boosted_classifier(
-            data, names, LABEL, GBT_CLASSIFIER, estimators.WEIGHT_COL if balanced else None, parallel=pool
-        )
-    root = scratch_path(spark, "gbt-classifier")
-    for c, pm in model.models.items():
-        pm.write().overwrite().save(f"{root}/class={c}")
-    return _class_table(model.probabilities(prepared))
+    weights = balanced_class_weights(prepared, LABEL) if balanced else None
+    grown = grow(prepared, names, LABEL, [Task("classifier", replace(GBT_CLASSIFIER, own_rows=True), 0, weights, 4)])[0]
+    grown.model.write().save(scratch_path(spark, "boosted-classifier"))
+    return _class_table(class_probabilities(grown.model.transform(prepared)))
 
 
 def forest_classifier_fit_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -163,16 +173,12 @@ def early_stopped_boosting_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per fold: boost on the other folds, stop after 50 rounds without a lower held-out RMSE; models are saved."""
     prepared, names = _labelled_features(spark, tables)
     folded = fold_table(prepared)
-    preset = BoostPreset("gbt_early", rounds=500, depth=5, patience=50)
+    preset = BoostPreset("early", rounds=500, depth=5, patience=50)
     root = scratch_path(spark, "early-stopped")
-
-    def run(fold: int):
-        res = estimators.fit_early_stopped(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold), names, LABEL, preset)
-        res.model.write().overwrite().save(f"{root}/fold={fold}")
-        return fold, res.rounds, float(res.valid_rmse)
-
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        rows = list(pool.map(run, range(1, 6)))
+    rows = []
+    for fold, grown in enumerate(grow(folded, names, LABEL, [Task("early", preset, f) for f in range(1, 6)]), 1):
+        grown.model.write().save(f"{root}/fold={fold}")
+        rows.append((fold, grown.rounds, grown.curve[grown.rounds - 1] if grown.curve else None))
     return spark.createDataFrame(rows, "fold int, rounds int, valid_rmse double")
 
 
@@ -197,6 +203,30 @@ def run_base_model_cross_fit(spark: SparkSession, tables: str, output_dir: str)
     return t
 
 
+def base_preset_comparison_job(spark: SparkSession, tables: str, presets: tuple = (*BOOSTERS, FOREST_BASE)) -> DataFrame:
+    """Mean and spread of held-out RMSE, accuracy and kappa of every base preset over the same folds.
+
+    Classes are cut where a fold's own kappa is highest. Saves every fold model, the out-of-fold table with
+    a column per preset, and kappa per preset and fold.
+    """
+    prepared = materialize(_prepared_labelled(spark, tables))
+    chosen = {p.name: p for p in presets}
+    cf = cross_fit(prepared, feature_names(prepared), tuple(chosen), presets=chosen)
+    root = scratch_path(spark, "base-presets")
+    for (name, fold), model in cf.models.items():
+        model.write().save(f"{root}/models/{name}/fold={fold}")
+    write_table_csv(ensemble.oof_table(cf.oof, list(chosen)), f"{root}/oof")
+    keys = ["model", "fold"]
+    cuts = metrics.fit_thresholds(cf.oof, LABEL, "pred", keys).select(*keys, F.array("t1", "t2", "t3").alias("cuts"))
+    classes = F.size(F.filter("cuts", lambda cut: F.col("pred") >= cut))
+    scores = materialize(metrics.score_groups(cf.oof.join(F.broadcast(cuts), keys).withColumn("cls", classes), LABEL, "pred", "cls", keys))
+    score_store.write_scores(score_store.to_long(scores, ["qwk"]), f"{root}/scores")
+    return scores.groupBy(F.col("model").alias("preset")).agg(
+        F.sum("rows").cast("long").alias("rows"), F.avg("rmse").alias("rmse"), F.stddev_pop("rmse").alias("rmse_std"),
+        F.avg("accuracy").alias("accuracy"), F.avg("qwk").alias("qwk"), F.stddev_pop("qwk").alias("qwk_std"),
+    )
+
+
 def stack_meta_training_job(spark: SparkSession, tables: str) -> DataFrame:
     """In-sample RMSE, accuracy and kappa of the meta model with its fitted cuts."""
     t = train(spark, tables)
@@ -391,10 +421,8 @@ def permutation_importance_job(spark: SparkSession, tables: str, model: str = "g
 def boosting_iteration_curve_job(spark: SparkSession, tables: str, model: str = "gbt") -> DataFrame:
     """Held-out RMSE after each boosting round of every boosted fold model."""
     t = train(spark, tables)
-    rows = []
-    for (name, fold), pm in sorted(t.cf.models.items()):
-        if name == model:
-            rows += diagnostics.iteration_curve(pm, t.cf.folded.where(F.col("fold") == fold), LABEL, name, fold)
+    curves = {(name, fold): curve[: t.cf.rounds[name, fold]] for (name, fold), curve in sorted(t.cf.curves.items()) if name == model}
+    rows = [(name, fold, at, loss) for (name, fold), curve in curves.items() for at, loss in enumerate(curve, 1)]
     return spark.createDataFrame(rows, "model string, fold int, round int, rmse double")
 
 
@@ -411,29 +439,24 @@ def classifier_cross_fit(spark: SparkSession, tables: str, balanced: bool = True
     """
     prepared, names = _labelled_features(spark, tables)
     folded = fold_table(prepared)
-    preset = BoostPreset("gbt_classifier", rounds=GBT_CLASSIFIER.rounds, depth=5, row_sample=0.8, column_sample="0.8")
     root = scratch_path(spark, "classifiers")
+    weights = {f: balanced_class_weights(folded.where(F.col("fold") != f), LABEL) if balanced else None for f in range(1, 6)}
 
-    def run(task):
-        name, fold = task
-        train_rows = folded.where(F.col("fold") != fold)
-        held = folded.where(F.col("fold") == fold)
-        data = estimators.balanced_weights(train_rows, LABEL, 1.0) if balanced else train_rows
-        wcol = estimators.WEIGHT_COL if balanced else None
-        if name == "gbt_classifier":
-            m = estimators.fit_boosted_classifier(data, names, LABEL, preset, wcol, valid=held)
-            for c, pm in m.models.items():
-                pm.write().overwrite().save(f"{root}/{name}/fold={fold}/class={c}")
-            probs = m.probabilities(held)
-        else:
-            m = estimators.fit_forest_classifier(data, names, LABEL, FOREST_CLASSIFIER, wcol)
-            m.write().overwrite().save(f"{root}/{name}/fold={fold}")
-            probs = estimators.forest_probabilities(m, held)
+    def scored(name: str, fold: int, model, probs: DataFrame) -> DataFrame:
+        model.write().save(f"{root}/{name}/fold={fold}")
         return probs.select("*", F.lit(name).alias("model"), F.lit(fold).alias("fold"))
 
-    tasks = [(n, f) for n in ("gbt_classifier", "forest_classifier") for f in range(1, 6)]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        parts = list(pool.map(run, tasks))
+    def forest(fold: int) -> DataFrame:
+        rows = folded.where(F.col("fold") != fold)
+        data = estimators.balanced_weights(rows, LABEL, 1.0) if balanced else rows
+        model = estimators.fit_forest_classifier(data, names, LABEL, FOREST_CLASSIFIER, estimators.WEIGHT_COL if balanced else None)
+        return scored("forest_classifier", fold, model, estimators.forest_probabilities(model, folded.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        forests = pool.map(forest, range(1, 6))
+        grown = grow(folded, names, LABEL, [Task("gbt_classifier", GBT_CLASSIFIER, f, weights[f], 4) for f in range(1, 6)])
+        parts = [scored("gbt_classifier", f, g.model, class_probabilities(g.model.transform(folded.where(F.col("fold") == f)))) for f, g in enumerate(grown, 1)]
+        parts += forests
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

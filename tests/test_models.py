@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from circadia.ml import diagnostics, estimators
+from circadia.ml import boosting, diagnostics, estimators
+from circadia.ml.boosting import Task, grow
 from circadia.ml.linear import coefficients, fit_linear
 from circadia.ml.presets import BoostPreset, ForestPreset
 from circadia.ml.stacking import predict_single, score_folds
@@ -40,16 +41,56 @@ def test_ridge_matches_closed_form(spark, planted):
     assert got["intercept"] == pytest.approx(b0, abs=1e-6)
 
 
-def test_early_stopping_laws(spark, planted):
-    train, valid = planted.where("id < '00000078'"), planted.where("id >= '00000078'")
-    preset = BoostPreset("t", rounds=40, depth=3, patience=5)
-    res = estimators.fit_early_stopped(train, valid, ["x1", "x2"], "sii", preset, first_step=10)
-    assert 1 <= res.rounds <= 40
-    assert min(res.curve[: min(40, res.rounds + 5)]) == pytest.approx(res.valid_rmse)
-    kept = estimators.validation_curve(res.model, valid, "sii")
-    assert len(kept) == res.rounds and kept[-1] == pytest.approx(res.valid_rmse, abs=1e-12)
-    pred = res.model.transform(valid).select(F.sqrt(F.avg((F.col("prediction") - F.col("sii")) ** 2))).collect()[0][0]
-    assert pred == pytest.approx(res.valid_rmse, abs=1e-9)
+def _folds(rows):
+    return rows.withColumn("fold", F.when(F.col("id") < "00000078", 1).otherwise(2))
+
+
+def test_boosters_stop_after_their_patience_and_keep_the_best_round(spark, planted):
+    presets = [BoostPreset("a", rounds=200, depth=3, patience=5), BoostPreset("b", rounds=12, depth=2, penalty=5.0, patience=50), BoostPreset("c", rounds=60, depth=3, own_rows=True, patience=4)]
+    grown = grow(_folds(planted), ["x1", "x2"], "sii", [Task(p.name, p, 2) for p in presets])
+    held = _folds(planted).where("fold = 2")
+    for preset, g in zip(presets, grown):
+        assert len(g.curve) == min(preset.rounds, g.rounds + preset.patience) and g.curve[g.rounds - 1] == min(g.curve)
+        assert g.model.getNumTrees == g.rounds
+        if not preset.own_rows:
+            loss = g.model.transform(held).select(F.sqrt(F.avg((F.col("prediction") - F.col("sii")) ** 2))).first()[0]
+            assert loss == pytest.approx(g.curve[g.rounds - 1], abs=1e-9)
+    # Grown alone, a model is the same as among others.
+    alone = grow(_folds(planted), ["x1", "x2"], "sii", [Task("a", presets[0], 2)])[0]
+    assert alone.curve == pytest.approx(grown[0].curve, abs=1e-9)
+
+
+def test_one_round_matches_its_definition(spark, monkeypatch):
+    """One split on made-up rows: leaf values are shrunk sums of residuals, and missing values go left."""
+    monkeypatch.setattr(boosting, "REFRESH", 1)
+    rows = [(f"{k}", None if k == 0 else float(k), float(k >= 6)) for k in range(12)]
+    data = spark.createDataFrame(rows, "id string, x double, sii double")
+    for penalty in (0.0, 6.0):
+        preset = BoostPreset("p", rounds=2, depth=1, penalty=penalty, patience=None, learning_rate=0.5)
+        model = grow(data, ["x"], "sii", [Task("p", preset)])[0].model
+        got = {r["id"]: r["prediction"] for r in model.transform(data).collect()}
+        first = 0.5 * 6 * 0.5 / (6 + penalty)
+        step = first + 0.5 * 6 * (0.5 - first) / (6 + penalty)
+        assert got == pytest.approx({f"{k}": 0.5 + (step if k >= 6 else -step) for k in range(12)})
+
+
+def test_leaf_limit_and_smallest_leaf_hold(spark, planted):
+    preset = BoostPreset("l", rounds=3, depth=6, leaves=5, min_leaf=20, patience=None)
+    _, _, rounds = grow(planted, ["x1", "x2"], "sii", [Task("l", preset)])[0].model._parts()
+    bins = boosting.binned(np.array(planted.select("x1", "x2").collect(), dtype=float), boosting.feature_edges(planted, ["x1", "x2"]))
+    for (tree,) in rounds:
+        sizes = np.unique(tree.leaves(bins), return_counts=True)[1]
+        assert len(sizes) <= 5 and sizes.min() >= 20
+
+
+def test_boosting_odd_tables(spark, planted, out_dir):
+    preset = BoostPreset("o", rounds=3, depth=2, patience=2)
+    empty = grow(_folds(planted).limit(0), ["x1"], "sii", [Task("o", preset, 1), Task("o", preset, 1, classes=4)])
+    assert [g.rounds for g in empty] == [0, 0]
+    constant = grow(planted, ["x3"], "sii", [Task("o", preset)])[0].model
+    constant.write().save(f"{out_dir}/model")
+    mean = planted.agg(F.avg("sii")).first()[0]
+    assert {round(r[0], 9) for r in boosting.BoostedTrees.load(f"{out_dir}/model").transform(planted).select("prediction").collect()} == {round(mean, 9)}
 
 
 def test_forest_beats_mean_and_stays_in_label_range(spark, planted):
@@ -64,9 +105,9 @@ def test_class_probabilities_sum_to_one_and_absent_class_is_zero(spark, planted)
     forest = estimators.fit_forest_classifier(data, ["x1", "x2"], "sii", ForestPreset("fc", trees=10, depth=4, column_sample="sqrt"))
     probs = estimators.forest_probabilities(forest, data).toPandas()
     assert np.allclose(probs[["p0", "p1", "p2", "p3"]].sum(1), 1.0, atol=1e-9) and (probs.p3 == 0).all()
-    boost = estimators.fit_boosted_classifier(data, ["x1", "x2"], "sii", BoostPreset("bc", rounds=5, depth=2))
-    p = boost.probabilities(data).toPandas()
-    assert np.allclose(p[["p0", "p1", "p2", "p3"]].sum(1), 1.0, atol=1e-9) and (p.p3 == 0).all()
+    boosted = grow(data, ["x1", "x2"], "sii", [Task("bc", BoostPreset("bc", rounds=5, depth=2), classes=4)])[0].model
+    p = np.array([r[0] for r in boosted.transform(data).select("probability").collect()])
+    assert np.allclose(p.sum(1), 1.0, atol=1e-9) and (p[:, 3] == 0).all()
 
 
 def test_permutation_importance_is_zero_for_unused_feature(spark, planted):
@@ -146,13 +187,13 @@ def test_stack_tuned_cuts_never_lose_to_default_cuts(spark, planted):
         fit_stack(wide, ["a", "c"], "ridge")
 
 
-def test_boosted_classifier_beats_majority_share(spark, planted):
-    model = estimators.fit_boosted_classifier(planted, ["x1", "x2"], "sii", BoostPreset("bc", rounds=10, depth=3))
-    probs = model.probabilities(planted).toPandas().set_index("id")
-    labels = planted.select("id", "sii").toPandas().set_index("id").sii.astype(int)
-    cls = probs[["p0", "p1", "p2", "p3"]].to_numpy().argmax(axis=1)
-    accuracy = (cls == labels.loc[probs.index].to_numpy()).mean()
-    assert accuracy >= labels.value_counts(normalize=True).max()
+def test_boosted_classes_share_their_rounds_and_stop_together(spark, planted):
+    preset = BoostPreset("bc", rounds=500, depth=3, patience=50)
+    grown = grow(_folds(planted), ["x1", "x2"], "sii", [Task("bc", preset, 2, classes=4)])[0]
+    assert len(grown.curve) == grown.rounds + 50 < 500
+    held = grown.model.transform(_folds(planted).where("fold = 2"))
+    loss, right = held.select(F.avg(-F.log(F.greatest(F.col("probability")[F.col("sii").cast("int")], F.lit(1e-15)))), F.avg((F.col("prediction") == F.col("sii")).cast("int"))).first()
+    assert loss == pytest.approx(min(grown.curve), abs=1e-9) and right > 0.6
 
 
 def test_failing_fold_model_is_skipped(spark, planted):

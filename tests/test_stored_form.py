@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from circadia.ml.estimators import stopping_round
+from circadia.ml.boosting import stopping_round
 from circadia.operators.relational import dedupe_first
 from circadia.operators.series_features import series_features
 from circadia.sources.series import read_series

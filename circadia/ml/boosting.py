@@ -3,7 +3,8 @@
 Cross-fitting compares several presets on several folds of the same rows. All of these models grow here
 together: one pass over the table finds the next level of every model's current tree, so the number of
 Spark jobs depends on the longest model, not on how many there are. Models keep growing from the trees they
-have until their held-out loss stops falling; no tree is fitted twice.
+have until their held-out loss stops falling; no tree is fitted twice. A table of up to BLOCK_ROWS rows needs
+no passes: its models grow in parallel, each in one task.
 
 The table is packed into blocks of binned features. A pass sums gradients per (tree node, feature, bin) in
 every block and adds the sums up on the executors. The driver sees only these sums, whose size depends on
@@ -130,9 +131,11 @@ def _blocks(rows: DataFrame, features: list[str], label: str, edges: list[np.nda
     """The table as an RDD of dictionaries of arrays; only binned features, label, fold and a row key."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            bins = binned(np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(edges)), edges)
-            columns = {"bins": bins, "label": rows["y"].to_numpy(float), "fold": rows["fold"].to_numpy(np.int16), "key": rows["key"].to_numpy(np.int64).view(np.uint64)}
+        parts = list(batches)
+        if rows := sum(map(len, parts)):
+            x, y, fold, key = (np.concatenate([part[c].to_numpy() for part in parts]) for c in ("x", "y", "fold", "key"))
+            bins = binned(np.array(x.tolist(), dtype=float).reshape(rows, len(edges)), edges)
+            columns = {"bins": bins, "label": y, "fold": fold.astype(np.int16), "key": key.astype(np.int64).view(np.uint64)}
             stream = io.BytesIO()
             np.savez(stream, **columns)
             yield pd.DataFrame({"block": [stream.getvalue()]})
@@ -140,8 +143,9 @@ def _blocks(rows: DataFrame, features: list[str], label: str, edges: list[np.nda
     x = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("nan"))) for c in features])
     fold = F.col("fold").cast("int") if "fold" in rows.columns else F.lit(-1)
     cells = rows.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("y"), fold.alias("fold"), F.xxhash64(id_col).alias("key"), x.alias("x"))
-    tasks = 1 + cells.count() // BLOCK_ROWS  # a pass over a small table is one task
-    return materialize(cells.repartition(tasks, "key").mapInPandas(pack, "block binary")).rdd.map(lambda r: dict(np.load(io.BytesIO(r["block"]))))
+    count = 1 + cells.count() // BLOCK_ROWS
+    packed = materialize(cells.repartition(count, "key").mapInPandas(pack, "block binary"))
+    return packed.rdd.map(lambda r: dict(np.load(io.BytesIO(r["block"]))))
 
 
 def _with_trees(margins: list[np.ndarray], trees: list[list[list[Tree]]], bins: np.ndarray) -> list[np.ndarray]:
@@ -190,10 +194,10 @@ def _root_sums(block: dict, tasks: list[Task]) -> dict:
     return out
 
 
-def _level_sums(block: dict, tasks: list[Task], going: dict[int, int], recent: list, grown: dict[int, list[Tree]], open_nodes: dict[int, list[np.ndarray]]) -> dict:
+def _level_sums(block: dict, tasks: list[Task], going: dict[int, int], recent: list, grown: dict[int, list[Tree]], open_nodes: dict[int, list[np.ndarray]], first: bool) -> dict:
     """Per growing model and output the sums of (slope, curvature, rows) by open node, feature and bin.
 
-    At the first level the held-out loss of the rounds grown so far comes with them.
+    With the ``first`` level comes the held-out loss of the rounds grown so far.
     """
     bins, out = block["bins"], {}
     margins = _with_trees([block["margins"][at] for at in going], [recent[at] for at in going], bins)
@@ -201,7 +205,7 @@ def _level_sums(block: dict, tasks: list[Task], going: dict[int, int], recent: l
     for (at, number), margin in zip(going.items(), margins):
         task = tasks[at]
         learns, decides = task.roles(block)
-        if all(len(t.feature) == 1 for t in grown[at]):
+        if first:
             out[at, "loss"] = np.array([_losses(task, margin[decides], block["label"][decides]).sum(), decides.sum()])
         if task.preset.row_sample < 1:
             learns = learns & (_uniform(block["key"], np.uint64(task.preset.seed + 7919 * (number + 1))) < task.preset.row_sample)
@@ -261,28 +265,86 @@ def grow(rows: DataFrame, features: list[str], label: str, tasks: list[Task], id
     left out. Without any rows, predictions are 0, or equal for all classes.
     """
     edges = feature_edges(rows, features)
-    blocks = _blocks(rows, features, label, edges, id_col).persist(StorageLevel.MEMORY_AND_DISK)
-    roots = blocks.map(lambda b: _root_sums(b, tasks)).fold({}, lambda a, b: _add(a, b) if a and b else a or b)
-    states = [_State(_base(task, roots.get(at)), gains=np.zeros(len(features))) for at, task in enumerate(tasks)]
-    bases = [s.base for s in states]
-    table = blocks.map(lambda b: {**b, "margins": [np.tile(base, (len(b["label"]), 1)) for base in bases]}).persist(StorageLevel.MEMORY_AND_DISK)
-    settled, active = 0, list(range(len(tasks))) if roots else []
-    number = 0
+    blocks = _blocks(rows, features, label, edges, id_col)
+    width, count = len(features), blocks.getNumPartitions()
+    if count > 1:
+        table = _Table(blocks)
+        states = _rounds(tasks, table, width)
+        table.blocks.unpersist()
+    else:
+        # The sums of a single block are the table's: every model grows in a task of its own, without passes.
+        copies = blocks.flatMap(lambda block: [(at, block) for at in range(len(tasks))]).partitionBy(max(1, len(tasks)), lambda at: at)
+        found = dict(copies.map(lambda x: (x[0], _rounds([tasks[x[0]]], _Block(x[1]), width)[0])).collect())
+        states = [found.get(at) or _State(_base(task, None), gains=np.zeros(width)) for at, task in enumerate(tasks)]
+    return [_finished(task, state, features, edges) for task, state in zip(tasks, states)]
+
+
+class _Block:
+    """A table of one block, in the task that holds it. It takes up trees after every round."""
+
+    refresh = 1
+
+    def __init__(self, block: dict):
+        self.block = block
+
+    def total(self, sums) -> dict:
+        return sums(self.block)
+
+    def start(self, bases: list[np.ndarray]) -> None:
+        self.block = {**self.block, "margins": [np.tile(base, (len(self.block["label"]), 1)) for base in bases]}
+
+    def take_up(self, trees: list) -> None:
+        self.block = {**self.block, "margins": _with_trees(self.block["margins"], trees, self.block["bins"])}
+
+
+class _Table:
+    """A table of many blocks, whose sums are added up on the executors."""
+
+    refresh = REFRESH
+
+    def __init__(self, blocks):
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def total(self, sums) -> dict:
+        return self.blocks.map(sums).treeReduce(_add)
+
+    def start(self, bases: list[np.ndarray]) -> None:
+        self._replace(lambda b: {**b, "margins": [np.tile(base, (len(b["label"]), 1)) for base in bases]})
+
+    def take_up(self, trees: list) -> None:
+        self._replace(lambda b: {**b, "margins": _with_trees(b["margins"], trees, b["bins"])})
+
+    def _replace(self, change) -> None:
+        """Blocks with new predictions, written to the shared checkpoint folder."""
+        new = self.blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        new.checkpoint()
+        new.count()
+        self.blocks.unpersist()
+        self.blocks = new
+
+
+def _rounds(tasks: list[Task], table: _Block | _Table, width: int) -> list[_State]:
+    """Grow all models, a level of every current tree at a time, until each has to stop."""
+    roots = table.total(lambda b: _root_sums(b, tasks))
+    states = [_State(_base(task, roots[at]), gains=np.zeros(width)) for at, task in enumerate(tasks)]
+    table.start([s.base for s in states])
+    settled, number, active = 0, 0, list(range(len(tasks)))
     while active:
-        if number - settled >= REFRESH:
-            table, settled = _refreshed(table, [s.trees[settled:] for s in states]), number
+        if number - settled >= table.refresh:
+            table.take_up([s.trees[settled:] for s in states])
+            settled = number
         recent = [s.trees[settled:] for s in states]
         going = {at: number for at in active}
         stump = Tree(np.array([-1]), np.array([0]), np.array([0]), np.array([0.0]))
         grown = {at: [stump] * len(states[at].base) for at in active}
         opened = {at: [np.array([0])] * len(states[at].base) for at in active}
         for level in range(max(tasks[at].preset.depth for at in active)):
-            sums = table.map(lambda b: _level_sums(b, tasks, going, recent, grown, opened)).treeReduce(_add)
+            sums = table.total(lambda b: _level_sums(b, tasks, going, recent, grown, opened, not level))
             if not level and number:
                 going = {at: number for at in going if _goes_on(tasks[at], states[at], sums[at, "loss"])}
             for at in going:
                 preset = tasks[at].preset
-                tried = _tried_features(preset, number, len(features))
+                tried = _tried_features(preset, number, width)
                 pairs = [_split(t, o, sums[at, k], preset, tried, states[at].gains) if len(o) else (t, o) for k, (t, o) in enumerate(zip(grown[at], opened[at]))]
                 grown[at], opened[at] = [t for t, _ in pairs], [o for _, o in pairs]
             if not level:
@@ -293,9 +355,7 @@ def grow(rows: DataFrame, features: list[str], label: str, tasks: list[Task], id
         for at in active:
             states[at].trees.append(grown[at])
         number += 1
-    table.unpersist()
-    blocks.unpersist()
-    return [_finished(task, state, features, edges) for task, state in zip(tasks, states)]
+    return states
 
 
 def stopping_round(curve: list[float], patience: int) -> int:
@@ -317,15 +377,6 @@ def _base(task: Task, sums: np.ndarray | None) -> np.ndarray:
         return np.log(sums / sums.sum()) if task.classes else np.array([sums[1] / sums[0]])
 
 
-def _refreshed(table, trees: list):
-    """Blocks that have taken up the given trees, in the shared checkpoint folder."""
-    new = table.map(lambda b: {**b, "margins": _with_trees(b["margins"], trees, b["bins"])}).persist(StorageLevel.MEMORY_AND_DISK)
-    new.checkpoint()
-    new.count()
-    table.unpersist()
-    return new
-
-
 def _goes_on(task: Task, state: _State, loss: np.ndarray) -> bool:
     """Note the loss after the last round; false once the model has to stop."""
     if loss[1]:

@@ -55,14 +55,20 @@ def test_boosters_stop_after_their_patience_and_keep_the_best_round(spark, plant
         if not preset.own_rows:
             loss = g.model.transform(held).select(F.sqrt(F.avg((F.col("prediction") - F.col("sii")) ** 2))).first()[0]
             assert loss == pytest.approx(g.curve[g.rounds - 1], abs=1e-9)
-    # Grown alone, a model is the same as among others.
-    alone = grow(_folds(planted), ["x1", "x2"], "sii", [Task("a", presets[0], 2)])[0]
-    assert alone.curve == pytest.approx(grown[0].curve, abs=1e-9)
 
 
-def test_one_round_matches_its_definition(spark, monkeypatch):
+def test_a_table_of_many_blocks_gives_the_same_models(spark, planted, monkeypatch):
+    presets = [BoostPreset("a", rounds=6, depth=3, row_sample=0.8, column_sample="0.5", patience=5), BoostPreset("b", rounds=4, depth=2, penalty=5.0, patience=2)]
+    tasks = [Task("a", presets[0], 2), Task("b", presets[1], 1, {0: 2.0, 3: 0.5}), Task("c", presets[1], 2, classes=4)]
+    whole = grow(_folds(planted), ["x1", "x2"], "sii", tasks)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(boosting._Table, "refresh", 3)
+    for one, many in zip(whole, grow(_folds(planted), ["x1", "x2"], "sii", tasks)):
+        assert many.rounds == one.rounds and many.curve == pytest.approx(one.curve, abs=1e-9)
+
+
+def test_one_round_matches_its_definition(spark):
     """One split on made-up rows: leaf values are shrunk sums of residuals, and missing values go left."""
-    monkeypatch.setattr(boosting, "REFRESH", 1)
     rows = [(f"{k}", None if k == 0 else float(k), float(k >= 6)) for k in range(12)]
     data = spark.createDataFrame(rows, "id string, x double, sii double")
     for penalty in (0.0, 6.0):

@@ -55,6 +55,9 @@ BOOSTERS = (
     BoostPreset("boosted_plain", rounds=500, depth=6, own_rows=True),
 )
 
+#: Classifiers of these presets weigh every class alike.
+BALANCED_BOOSTERS = ("boosted_leaves",)
+
 # Meta learners (level two) besides the linear ones. A depth of 3 gives at most 8 leaves, so a limit of 10
 # needs no setting; a penalty on leaf values is stood in for by larger leaves.
 META_PRESETS = {

@@ -40,8 +40,9 @@ def deduplicate_epochs(series: DataFrame) -> DataFrame:
 
 def conflicting_epochs(series: DataFrame) -> DataFrame:
     """The rows, without copies, of each (id, step) that has different readings."""
-    conflicts = _by_epoch(series).where(~F.col("_agree")).select(*EPOCH_KEY)
-    return series.join(conflicts, EPOCH_KEY, "left_semi").select(*series.columns).distinct()
+    conflicts = _by_epoch(series).where(~F.col("_agree")).select(*[F.col(c).alias(f"_{c}") for c in EPOCH_KEY])
+    same_epoch = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EPOCH_KEY]  # a missing id is a key like any other
+    return series.join(conflicts, same_epoch, "left_semi").distinct()
 
 
 def deduplication_report(series: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -12,12 +12,17 @@ from circadia.operators.profiling import is_missing, q
 def with_stored_order(df: DataFrame, name: str) -> DataFrame:
     """Add a sortable column that follows stored order: file path, then row within the file.
 
-    Rows that no longer come straight from Parquet files are taken in the order of their partitions.
+    Text files don't number their rows. They are read in blocks, each by one task from start to end, so the
+    start of the block and the order within the task take the number's place. Rows that no longer come
+    straight from files are taken in the order of their partitions.
     """
-    try:
-        return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
-    except AnalysisException:
-        return df.withColumn(name, F.monotonically_increasing_id())
+    within = F.monotonically_increasing_id()
+    for order in (("_metadata.file_path", "_metadata.row_index"), ("_metadata.file_path", "_metadata.file_block_start", within.alias("at"))):
+        try:
+            return df.withColumn(name, F.struct(*order))
+        except AnalysisException:
+            continue
+    return df.withColumn(name, within)
 
 
 def dedupe_first(df: DataFrame, key: str = "id", order_by: str | None = None) -> DataFrame:

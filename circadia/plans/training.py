@@ -10,16 +10,17 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circadia.functions.ordinal import apply_thresholds, round_to_class
+from circadia.functions.ordinal import apply_thresholds, argmax_class, round_to_class
 from circadia.ml import diagnostics, estimators
 from circadia.ml.boosting import Task, grow
 from circadia.ml.crossfit import CrossFit, cross_fit, fold_table
 from circadia.ml.design import design_matrix, feature_names
-from circadia.ml.presets import BOOSTERS, DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
+from circadia.ml.presets import BALANCED_BOOSTERS, BOOSTERS, DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
 from circadia.ml.stacking import Stack, compare_meta_models, fit_stack, predict_single, predict_stack, score_folds
 from circadia.ml.store import Bundle, load_bundle, save_bundle
 from circadia.operators import cleaning as cl
@@ -138,8 +139,6 @@ def balanced_class_weights(rows: DataFrame, label: str) -> dict[int, float]:
 
 
 def _class_table(probs: DataFrame) -> DataFrame:
-    from circadia.functions.ordinal import argmax_class
-
     return probs.select("id", "p0", "p1", "p2", "p3", argmax_class(["p0", "p1", "p2", "p3"]).alias("cls"))
 
 
@@ -432,6 +431,50 @@ def learning_curve_job(spark: SparkSession, tables: str) -> DataFrame:
     return diagnostics.learning_curve(spark, fold_table(prepared), names)
 
 
+def held_out_forest(folded: DataFrame, names: list[str], fold: int, balanced: bool = True):
+    """A forest classifier fitted without one fold, and its class probabilities for that fold."""
+    rows = folded.where(F.col("fold") != fold)
+    data = estimators.balanced_weights(rows, LABEL, 1.0) if balanced else rows
+    model = estimators.fit_forest_classifier(data, names, LABEL, FOREST_CLASSIFIER, estimators.WEIGHT_COL if balanced else None)
+    return model, estimators.forest_probabilities(model, folded.where(F.col("fold") == fold))
+
+
+def classifier_preset_comparison_job(spark: SparkSession, tables: str, presets: tuple[BoostPreset, ...] = BOOSTERS) -> DataFrame:
+    """Held-out log loss, accuracy and kappa of every classifier preset and fold, and the rounds it took.
+
+    Saves every fold model, the held-out log loss after every round, mean and spread of accuracy and kappa,
+    and confusion counts.
+    """
+    prepared, names = _labelled_features(spark, tables)
+    folded = fold_table(prepared)
+    folds = sorted(r["fold"] for r in folded.select("fold").distinct().collect())
+    weights = {f: balanced_class_weights(folded.where(F.col("fold") != f), LABEL) for f in folds}
+    root = scratch_path(spark, "classifier-presets")
+    tasks = [Task(p.name, p, f, weights[f] if p.name in BALANCED_BOOSTERS else None, 4) for p in presets for f in folds]
+    held = lambda f: folded.where(F.col("fold") == f)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        forests = pool.map(lambda f: held_out_forest(folded, names, f), folds)
+        grown = grow(folded, names, LABEL, tasks)
+        fitted = [(t.name, t.fold, g.model, class_probabilities(g.model.transform(held(t.fold)))) for t, g in zip(tasks, grown)]
+        fitted += [("forest", f, *found) for f, found in zip(folds, forests)]
+    for name, fold, model, _ in fitted:
+        model.write().save(f"{root}/models/{name}/fold={fold}")
+    curves = [(t.name, t.fold, at, loss) for t, g in zip(tasks, grown) for at, loss in enumerate(g.curve, 1)]
+    write_table_csv(spark.createDataFrame(curves, "preset string, fold int, round int, log_loss double"), f"{root}/curves")
+    parts = [probs.select("*", F.lit(name).alias("model"), F.lit(fold).alias("fold")) for name, fold, _, probs in fitted]
+    out = reduce(DataFrame.unionByName, parts).join(folded.select("id", LABEL), "id")
+    chance = F.array("p0", "p1", "p2", "p3")[F.col(LABEL).cast("int")]
+    out = materialize(out.withColumns({"cls": argmax_class(["p0", "p1", "p2", "p3"]), "loss": -F.log(F.greatest(chance, F.lit(1e-15)))}))
+    classifier_reports(out, root)
+    rounds = spark.createDataFrame([(t.name, t.fold, g.rounds, len(g.curve) or g.rounds) for t, g in zip(tasks, grown)], "model string, fold int, best_round int, last_round int")
+    keys = ["model", "fold"]
+    scores = metrics.score_groups(out.withColumn("_p", F.col("cls").cast("double")), LABEL, "_p", "cls", keys)
+    losses = out.groupBy(*keys).agg(F.avg("loss").alias("log_loss"))
+    return scores.join(losses, keys).join(rounds, keys, "left").select(
+        F.col("model").alias("preset"), "fold", F.col("rows").cast("long"), "best_round", "last_round", "log_loss", "accuracy", "qwk"
+    )
+
+
 def classifier_cross_fit(spark: SparkSession, tables: str, balanced: bool = True) -> tuple[DataFrame, DataFrame]:
     """Out-of-fold classes and probabilities of a boosted and a forest classifier per fold.
 
@@ -447,10 +490,7 @@ def classifier_cross_fit(spark: SparkSession, tables: str, balanced: bool = True
         return probs.select("*", F.lit(name).alias("model"), F.lit(fold).alias("fold"))
 
     def forest(fold: int) -> DataFrame:
-        rows = folded.where(F.col("fold") != fold)
-        data = estimators.balanced_weights(rows, LABEL, 1.0) if balanced else rows
-        model = estimators.fit_forest_classifier(data, names, LABEL, FOREST_CLASSIFIER, estimators.WEIGHT_COL if balanced else None)
-        return scored("forest_classifier", fold, model, estimators.forest_probabilities(model, folded.where(F.col("fold") == fold)))
+        return scored("forest_classifier", fold, *held_out_forest(folded, names, fold, balanced))
 
     with ThreadPoolExecutor(max_workers=5) as pool:
         forests = pool.map(forest, range(1, 6))
@@ -460,8 +500,6 @@ def classifier_cross_fit(spark: SparkSession, tables: str, balanced: bool = True
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    from circadia.functions.ordinal import argmax_class
-
     out = out.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
     out = out.join(folded.select("id", LABEL), "id").withColumn("cls", argmax_class(["p0", "p1", "p2", "p3"]))
     return materialize(out), folded

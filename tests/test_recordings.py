@@ -106,3 +106,9 @@ def test_target_report_groups_numbers_and_text(spark, capsys):
     assert got[("few", 0)].r2 == pytest.approx(0.2)
     with pytest.raises(ValueError, match="sii"):
         feature_target_report(df.drop("sii"))
+
+
+def test_conflicting_readings_without_an_id_are_set_aside(spark):
+    rows = spark.createDataFrame([(None, 1, 0.1), (None, 1, 0.2), (None, 2, 0.3), ("a", 1, 0.4), ("a", 1, 0.4)], "id string, step long, enmo double")
+    assert sorted(r["enmo"] for r in rec.conflicting_epochs(rows).collect()) == [0.1, 0.2]
+    assert sorted(r["enmo"] for r in rec.deduplicate_epochs(rows).collect()) == [0.3, 0.4]

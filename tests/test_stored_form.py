@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from circadia.ml.boosting import stopping_round
+from circadia.operators.cleaning import ensure_id
 from circadia.operators.relational import dedupe_first
 from circadia.operators.series_features import series_features
 from circadia.sources.series import read_series
-from circadia.sources.tables import write_table_csv
+from circadia.sources.tables import read_table, write_table_csv
 from circadia.streaming import series_stream
 
 
@@ -42,6 +43,25 @@ def test_the_first_stored_row_of_an_id_stays(spark, out_dir):
     assert dedupe_first(spark.read.parquet(path)).first()["x"] == 9.0
 
 
+def test_rows_of_several_csv_files_keep_their_order(spark, out_dir):
+    """The second file is the larger one, which Spark reads first, and both are read in many blocks."""
+    sizes, number = (200, 3000), 0
+    for part, size in enumerate(sizes):
+        with open(os.path.join(out_dir, f"part-{part}.csv"), "w") as f:
+            f.write("key,x\n")
+            for _ in range(size):
+                f.write(f"k{number % 50},{number}\n")
+                number += 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = read_table(spark, out_dir)
+        assert all(int(r["id"]) == r["x"] for r in ensure_id(table).collect())
+        assert {r["key"]: r["x"] for r in dedupe_first(table, "key").collect()} == {f"k{k}": k for k in range(50)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_boosting_ends_before_a_late_second_minimum():
     curve = [5.0, 4.0, 4.5, 4.5, 4.5, 3.0]
     assert stopping_round(curve, patience=3) == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -21,6 +22,9 @@ BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text merged in one batch, and tokens that a pointer may have to pass before its stretch ends.
 BATCH_BYTES = 2 << 20
 STRETCH = 256
+#: How a byte-level text is split before merging, and blanks in a row that the faster encoder can't take.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile(r"\s{1000}")
 #: Pairs that make up at least one in this many links are sent to every task; there can't be more of them.
 FREQUENT = 1 << 17
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
@@ -41,8 +45,13 @@ def _vocabulary(encode: Callable[[list[str]], list[list[int]]], tokens: list[byt
 
 @cache
 def byte_level_vocabulary(path: str) -> Vocabulary:
-    """A byte-level BPE file. Its entries spell every byte as one printable character."""
+    """A byte-level BPE file whose ids follow its merge order. Its entries spell every byte as one printable character.
+
+    Two libraries give the same ids. The one that is five times as fast overflows its stack on very long
+    runs of blanks, so texts with such runs go to the other.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores already
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -54,7 +63,15 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
     tokens = [b""] * (max(entries.values()) + 1)
     for entry, number in entries.items():
         tokens[number] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
-    return _vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], tokens)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    fast = Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks={tokens[k]: k for e, k in entries.items() if e not in special}, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if LONG_BLANKS.search(text):
+            return tokenizer.encode(" " + text, add_special_tokens=False).ids
+        return fast.encode_ordinary(" " + text)
+
+    return _vocabulary(lambda texts: [encode(t) for t in texts], tokens)
 
 
 @cache

@@ -49,6 +49,7 @@ def test_alignment_matches_a_plain_walk(spark, monkeypatch):
     texts = [
         None, "", " ", "a", "Plain words, plainly aligned.", "Plain words, plainly aligned.", "  two  blanks\n\nand\tlines ", "naïve café — 東京 🙂 ¤",
         "<|endoftext|> and </s> are plain text", "a piece mark ▁ can't be given back", "0123456789" * 40, "x" * 3000, "the cat sat " * 3000, "nul \x00 byte",
+        " \n" * 2_000 + "end",
     ]
     rows = spark.createDataFrame([(k % 12, t, "x", 1) for k, t in enumerate(texts)] + [(None, "no id", "x", 1)], SCHEMA)
     want = sorted(expected([*texts, "no id"], os.environ["TOKENIZER_DIR"]))
@@ -59,5 +60,13 @@ def test_alignment_matches_a_plain_walk(spark, monkeypatch):
     assert sorted(tuple(r)[1:] for r in ta.compare_tokenizers(rows).collect()) == got
 
 
+def test_both_byte_level_encoders_agree(monkeypatch):
+    texts = ["It's 12 o'clock,  isn't it?\n\n\tYes ", "çà et là… 漢字かな 🙂🙂", "a\u200bb \x1c\x85 c", "#" * 900 + " " * 900, "<|endoftext|>"]
+    vocabulary = ta.byte_level_vocabulary(f"{os.environ['TOKENIZER_DIR']}/{ta.BYTE_LEVEL}")
+    fast = vocabulary.encode(texts)
+    monkeypatch.setattr(ta, "LONG_BLANKS", ta.re.compile(""))
+    assert vocabulary.encode(texts) == fast
+
+
 def test_no_rows_give_no_rows(spark):
     assert ta.compare_tokenizers(spark.createDataFrame([], SCHEMA)).count() == 0

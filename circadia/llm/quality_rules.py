@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circadia.llm.tables import text_table
@@ -51,12 +51,16 @@ def with_counts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed).drop("_words", "_lines", "_windows", "_sorted", "_starts")
 
 
-def with_buckets(docs: DataFrame) -> DataFrame:
-    """``docs`` with _buckets: those of a text's words and runs of punctuation, in small letters, and of all neighbouring pairs."""
+def with_sequences(docs: DataFrame) -> DataFrame:
+    """``docs`` with _sequences: hashes of a text's words and runs of punctuation, in small letters, and of all neighbouring pairs."""
     parts = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"), F.lit(0))
     hashed = docs.withColumn("_parts", F.transform(parts, lambda part: F.xxhash64(part)))
     pairs = F.expr("zip_with(_parts, slice(_parts, 2, size(_parts)), (a, b) -> if(b is null, a, xxhash64(a, b)))")
-    return hashed.withColumn("_buckets", F.transform(F.concat("_parts", pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))).drop("_parts")
+    return hashed.withColumn("_sequences", F.concat("_parts", pairs)).drop("_parts")
+
+
+def _bucket(sequence: str | Column) -> Column:
+    return F.pmod(sequence, F.lit(BUCKETS)).cast("int")
 
 
 def fit_trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -67,8 +71,8 @@ def fit_trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     text every ratio is 0.
     """
     marked = docs.join(trusted.where("doc_id is not null").select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
-    seen = with_buckets(marked).select("_trusted", F.explode("_buckets").alias("bucket"))
-    rows = seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("good")).collect()
+    seen = with_sequences(marked).select("_trusted", F.explode("_sequences").alias("sequence"))
+    rows = seen.groupBy(_bucket("sequence").alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("good")).collect()
     counts = np.ones((2, BUCKETS))
     for r in rows:
         counts[:, r["bucket"]] += r["good"], r["n"]
@@ -78,8 +82,8 @@ def fit_trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
 def with_likeness(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``docs`` with likeness, the mean log ratio over a text's sequences; null without any."""
-    total = F.aggregate("_buckets", F.lit(0.0), lambda sum, b: sum + F.get(F.lit(ratios), b))
-    return with_buckets(docs).withColumn("likeness", total / F.nullif(F.size("_buckets"), F.lit(0))).drop("_buckets")
+    total = F.aggregate("_sequences", F.lit(0.0), lambda sum, h: sum + F.get(F.lit(ratios), _bucket(h)))
+    return with_sequences(docs).withColumn("likeness", total / F.nullif(F.size("_sequences"), F.lit(0))).drop("_sequences")
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -27,9 +27,10 @@ from pyspark.ml import Model
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from circadia.ml.design import feature_cells
 from circadia.ml.presets import BoostPreset
 from circadia.session import materialize
 
@@ -438,18 +439,33 @@ class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
         gains = self._parts()[0]["gains"]
         return DenseVector(gains / gains.sum() if gains.sum() else gains)
 
-    def _transform(self, df: DataFrame) -> DataFrame:
+    @property
+    def classes(self) -> int:
+        """Number of classes, 0 for a regression."""
+        outputs = len(self._parts()[0]["base"])
+        return 0 if outputs == 1 else outputs
+
+    def outputs(self, cells: np.ndarray) -> np.ndarray:
+        """A row of outputs (a prediction, or class probabilities) for each row of features."""
         data, edges, rounds = self._parts()
-        base, names = data["base"], self.getOrDefault(self.features)
-
-        @F.pandas_udf("array<double>")
-        def margins(cells: pd.Series) -> pd.Series:
-            bins = binned(np.array(cells.tolist(), dtype=float).reshape(len(cells), len(edges)), edges)
-            found = _with_trees([np.tile(base, (len(bins), 1))], [rounds], bins)[0]
-            return pd.Series(list(found if len(base) == 1 else probabilities(found)))
-
-        cells = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("nan"))) for c in names])
-        if len(base) == 1:
-            return df.withColumn("prediction", margins(cells)[0])
-        scored = df.withColumn("probability", margins(cells))
+        bins = binned(cells.reshape(len(cells), len(edges)), edges)
+        found = _with_trees([np.tile(data["base"], (len(bins), 1))], [rounds], bins)[0]
+        return probabilities(found) if self.classes else found
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        found = boosted_outputs([self], feature_cells(self.getOrDefault(self.features)))
+        if not self.classes:
+            return df.withColumn("prediction", found[0])
+        scored = df.withColumn("probability", found)
         return scored.withColumn("prediction", (F.array_position("probability", F.array_max("probability")) - 1).cast("double"))
+
+
+def boosted_outputs(models: list[BoostedTrees], cells: Column) -> Column:
+    """The outputs of several models, one after another in one array, from one array of the features they share."""
+
+    @F.pandas_udf("array<double>")
+    def outputs(cells: pd.Series) -> pd.Series:
+        table = np.array(cells.tolist(), dtype=float)
+        return pd.Series(list(np.hstack([m.outputs(table) for m in models])))
+
+    return outputs(cells)

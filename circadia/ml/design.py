@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -33,14 +36,27 @@ def fill_values(df: DataFrame, names: list[str]) -> dict[str, float]:
     return {c: (float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(names)}
 
 
-def filler(names: list[str], fills: dict[str, float]) -> SQLTransformer:
-    """A pipeline stage replacing missing features by fitted fill values (stored with the model)."""
-    cols = ", ".join(
-        f"CAST(coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {float(fills.get(c, 0.0))!r}) AS DOUBLE) AS `_f_{i}`"
-        for i, c in enumerate(names)
-    )
-    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+def feature_cells(names: list[str]) -> Column:
+    """The named columns of a row as one array of doubles, NaN where a value is missing."""
+    return F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("nan"))) for c in names])
+
+
+class FeatureVector(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds the vector ``features``; missing cells take values fitted on the training rows."""
+
+    features = Param(Params._dummy(), "features", "names of the feature columns", TypeConverters.toListString)
+    fills = Param(Params._dummy(), "fills", "value of each feature where a row has none", TypeConverters.toListFloat)
+
+    @classmethod
+    def of(cls, names: list[str], fills: dict[str, float]) -> FeatureVector:
+        stage = cls()
+        stage._set(features=list(names), fills=[float(fills.get(c, 0.0)) for c in names])
+        return stage
 
+    def filled(self, cells: Column) -> Column:
+        """The vector of a row's ``feature_cells``."""
+        fills = F.array(*map(F.lit, self.getOrDefault(self.fills)))
+        return array_to_vector(F.zip_with(cells, fills, lambda x, fill: F.when(F.isnan(x), fill).otherwise(x)))
 
-def assembler(names: list[str], output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"_f_{i}" for i in range(len(names))], outputCol=output, handleInvalid="keep")
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("features", self.filled(feature_cells(self.getOrDefault(self.features))))

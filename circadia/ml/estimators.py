@@ -1,7 +1,7 @@
 """Fitting MLlib tree ensembles and linear models as saved-able pipelines.
 
-Every fitted model is a ``PipelineModel``: a gap filler (fitted means of the
-training rows), a vector assembler and the estimator, so scoring new rows and
+Every fitted model is a ``PipelineModel``: a feature vector (gaps filled with
+means of the training rows) and the estimator, so scoring new rows and
 saving/loading need no extra bookkeeping.
 
 Boosters that stop early, and classifiers of several classes, are grown by ``circadia.ml.boosting``.
@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circadia.ml.design import assembler, fill_values, filler
+from circadia.ml.design import FeatureVector, fill_values
 from circadia.ml.presets import BoostPreset, ForestPreset
 
 LABEL_COL = "_label"
@@ -53,7 +53,7 @@ def forest_regressor(p: ForestPreset, weight: str | None = None) -> RandomForest
 
 
 def _pipeline(names: list[str], fills: dict[str, float], estimator) -> Pipeline:
-    return Pipeline(stages=[filler(names, fills), assembler(names), estimator])
+    return Pipeline(stages=[FeatureVector.of(names, fills), estimator])
 
 
 def fit_regressor(train: DataFrame, names: list[str], label: str, preset, weight: str | None = None, rounds: int | None = None) -> PipelineModel:

@@ -1,8 +1,8 @@
 """Level-two stacking on out-of-fold base predictions, and batch scoring with fold ensembles.
 
-Scoring is one narrow plan per input: every fold model's ``transform`` is
-chained on the same rows with its own prediction column, then blends,
-summaries, the meta model and class cuts are projections. No shuffle.
+Scoring is one narrow plan per input: the features of a row are gathered once,
+every fold model adds its prediction column, then blends, summaries, the meta
+model and class cuts are projections. No shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circadia.functions.ordinal import DEFAULT_CUTS, apply_thresholds, threshold_margin
+from circadia.ml.boosting import BoostedTrees, boosted_outputs
+from circadia.ml.design import feature_cells
 from circadia.ml.estimators import fit_regressor
 from circadia.ml.linear import LINEAR_KINDS, fit_linear
 from circadia.ml.presets import META_PRESETS
@@ -74,26 +76,50 @@ def fit_stack(wide: DataFrame, base_names: list[str], meta: str = "ridge", mode:
     return Stack(meta, model, inputs, mode, cuts, preds, scores)
 
 
-def score_folds(df: DataFrame, fold_models: dict[int, PipelineModel], prefix: str, id_col: str = "id") -> tuple[DataFrame, list[str]]:
+def score_models(df: DataFrame, models: dict[str, dict[int, PipelineModel]]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """One prediction column ``<model>_fold<k>`` per fold model that applies, and these columns by model.
+
+    The features are gathered from the row once for all models that use the same ones, and all boosted models
+    among them score a batch of rows together. Fold models that cannot score the table are named and skipped.
+    """
+    columns: dict[str, list[str]] = {name: [] for name in models}
+    boosted: dict[tuple[str, ...], dict[str, BoostedTrees]] = {}
+    others: dict[str, tuple[tuple[str, ...], PipelineModel]] = {}
+    for name, folds in models.items():
+        for fold, model in sorted(folds.items()):
+            try:
+                model.transform(df).schema  # analysis errors surface here, before the fold is used
+            except Exception as exc:
+                print(f"skipping fold model {name}/{fold}: {exc}")
+                continue
+            column, first = f"{name}_fold{fold}", model.stages[0]
+            columns[name].append(column)
+            features = tuple(first.getOrDefault(first.features))
+            if isinstance(first, BoostedTrees) and not first.classes:
+                boosted.setdefault(features, {})[column] = first
+            else:
+                others[column] = features, model
+    known = {f: f"_cells{k}" for k, f in enumerate(dict.fromkeys([*boosted, *(f for f, _ in others.values())]))}
+    out = df.select("*", *[feature_cells(list(f)).alias(c) for f, c in known.items()])
+    for features, group in boosted.items():
+        found = boosted_outputs(list(group.values()), F.col(known[features]))
+        out = out.withColumn("_boosted", found).select(*out.columns, *[F.col("_boosted")[k].alias(c) for k, c in enumerate(group)])
+    for column, (features, model) in others.items():
+        staged = model.stages[0].filled(F.col(known[features]))
+        scored = PipelineModel(model.stages[1:]).transform(out.withColumn("features", staged))
+        out = scored.select(*out.columns, F.col("prediction").alias(column))
+    return out.select(*df.columns, *[c for found in columns.values() for c in found]), columns
+
+
+def score_folds(df: DataFrame, fold_models: dict[int, PipelineModel], prefix: str) -> tuple[DataFrame, list[str]]:
     """One prediction column ``<prefix>_fold<k>`` per fold model that applies; failing folds are skipped."""
-    keep = df.columns
-    out, cols = df, []
-    for fold, model in sorted(fold_models.items()):
-        name = f"{prefix}_fold{fold}"
-        try:
-            scored = model.transform(out)
-            scored.schema  # analysis errors surface here, before the fold is used
-        except Exception as exc:
-            print(f"skipping fold model {prefix}/{fold}: {exc}")
-            continue
-        out = scored.select(*keep, *cols, F.col("prediction").alias(name))
-        cols.append(name)
-    return out, cols
+    scored, columns = score_models(df, {prefix: fold_models})
+    return scored, columns[prefix]
 
 
 def predict_single(df: DataFrame, bundle: Bundle, model: str, id_col: str = "id") -> tuple[DataFrame, tuple[float, ...]]:
     """sii (class by saved or default cuts), sii_raw, sii_std (population), sii_confidence (margin to a cut)."""
-    scored, cols = score_folds(df, bundle.base[model], model, id_col)
+    scored, cols = score_folds(df, bundle.base[model], model)
     if not cols:
         raise ValueError(f"no fold model of '{model}' could score the input")
     cuts = tuple(bundle.cuts.get(model) or DEFAULT_CUTS)
@@ -118,10 +144,7 @@ def predict_stack(df: DataFrame, bundle: Bundle, id_col: str = "id") -> DataFram
     absent = [b for b in base_names if b not in bundle.base or not bundle.base[b]]
     if absent:
         raise ValueError(f"model bundle lacks fold models of: {', '.join(absent)}")
-    staged, fold_cols = df, {}
-    for b in base_names:
-        staged, cols = score_folds(staged, bundle.base[b], b, id_col)
-        fold_cols[b] = cols
+    staged, fold_cols = score_models(df, {b: bundle.base[b] for b in base_names})
     weights = {}
     for b, cols in fold_cols.items():
         for c in cols:

@@ -21,7 +21,7 @@ from circadia.ml.boosting import Task, grow
 from circadia.ml.crossfit import CrossFit, cross_fit, fold_table
 from circadia.ml.design import design_matrix, feature_names
 from circadia.ml.presets import BALANCED_BOOSTERS, BOOSTERS, DEFAULT_BASE_MODELS, FOREST_BASE, FOREST_CLASSIFIER, GBT_BASE, GBT_CLASSIFIER, BoostPreset
-from circadia.ml.stacking import Stack, compare_meta_models, fit_stack, predict_single, predict_stack, score_folds
+from circadia.ml.stacking import Stack, compare_meta_models, fit_stack, predict_single, predict_stack, score_folds, score_models
 from circadia.ml.store import Bundle, load_bundle, save_bundle
 from circadia.operators import cleaning as cl
 from circadia.operators import ensemble, metrics
@@ -379,19 +379,13 @@ def model_store_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
     aligned = _new_aligned(spark, tables, t.bundle)
     loaded = load_bundle(spark, t.root, required=list(t.bundle.base))
     assert loaded.features == t.bundle.features and loaded.cuts == {m: list(c) for m, c in t.bundle.cuts.items()}
-    parts = []
-    for model, folds in t.bundle.base.items():
-        before, cols_b = score_folds(aligned, folds, "s")
-        after, cols_a = score_folds(aligned, loaded.base[model], "s")
-        for cb in cols_b:
-            fold = int(cb.rsplit("fold", 1)[1])
-            b = before.select("id", F.col(cb).alias("pred_saved"))
-            a = after.select("id", F.col(cb).alias("pred_loaded"))
-            parts.append(b.join(a, "id").select("id", F.lit(model).alias("model"), F.lit(fold).alias("fold"), "pred_saved", "pred_loaded"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    versions = {f"saved_{m}": f for m, f in t.bundle.base.items()} | {f"loaded_{m}": f for m, f in loaded.base.items()}
+    scored, columns = score_models(aligned, versions)
+    pairs = [
+        F.struct(F.lit(model).alias("model"), F.lit(fold).alias("fold"), F.col(f"saved_{model}_fold{fold}").alias("pred_saved"), F.col(f"loaded_{model}_fold{fold}").alias("pred_loaded"))
+        for model, folds in t.bundle.base.items() for fold in sorted(folds) if f"loaded_{model}_fold{fold}" in columns[f"loaded_{model}"]
+    ]
+    return scored.select("id", F.inline(F.array(*pairs)))
 
 
 def model_importance_job(spark: SparkSession, tables: str) -> DataFrame:

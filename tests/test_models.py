@@ -1,15 +1,19 @@
 import os
+import pathlib
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from circadia.ml import boosting, diagnostics, estimators
 from circadia.ml.boosting import Task, grow
 from circadia.ml.linear import coefficients, fit_linear
 from circadia.ml.presets import BoostPreset, ForestPreset
-from circadia.ml.stacking import predict_single, score_folds
+from circadia.ml.stacking import predict_single, predict_stack, score_folds, score_models, stack_inputs
 from circadia.ml.store import Bundle, load_bundle, save_bundle
 from circadia.ml.design import design_matrix, feature_names
 from circadia.plans import subjects
@@ -207,3 +211,57 @@ def test_failing_fold_model_is_skipped(spark, planted):
     needs_x3 = estimators.fit_regressor(planted, ["x1", "x3"], "sii", ForestPreset("f", trees=5, depth=3))
     scored, cols = score_folds(planted.select("id", "x1", "x2"), {1: good, 2: needs_x3}, "m")
     assert cols == ["m_fold1"] and scored.count() == planted.count()
+
+
+def test_fold_models_share_one_gathering_of_features(spark, planted):
+    """Boosted and forest models, rows with gaps, against every model's own pipeline."""
+    rows = planted.withColumn("x1", F.when(F.col("id") < "00000010", None).otherwise(F.col("x1")))
+    names = ["x1", "x2"]
+    grown = grow(_folds(planted), names, "sii", [Task("b", BoostPreset("b", rounds=4, depth=2), f) for f in (1, 2)])
+    forests = {f: estimators.fit_regressor(_folds(planted).where(F.col("fold") != f), names, "sii", ForestPreset("f", trees=4, depth=3)) for f in (1, 2)}
+    models = {"boosted": {f: PipelineModel([g.model]) for f, g in enumerate(grown, 1)}, "forest": forests}
+    scored, columns = score_models(rows, models)
+    assert columns == {m: [f"{m}_fold1", f"{m}_fold2"] for m in models} and scored.columns == [*rows.columns, *columns["boosted"], *columns["forest"]]
+    for name, folds in models.items():
+        for fold, model in folds.items():
+            own = {r["id"]: r["prediction"] for r in model.transform(rows).collect()}
+            assert own == {r["id"]: r[f"{name}_fold{fold}"] for r in scored.collect()}
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array(coalesce(x1") == 1
+
+
+def test_stack_scores_follow_the_fold_weights(spark, planted):
+    """Two fold models of kappa 1 and 0 make the blend equal the first one; the meta model passes it on."""
+    names = ["x1", "x2"]
+    folds = {f: estimators.fit_regressor(_folds(planted).where(F.col("fold") != f), names, "sii", ForestPreset("f", trees=4, depth=3)) for f in (1, 2)}
+    wide = planted.select("id", F.col("x1").alias("forest"), F.col("x1").alias("sii"))
+    meta = fit_linear(stack_inputs(wide, ["forest"]), ["forest"], "sii", "least_squares")
+    bundle = Bundle(names, {"forest": folds}, fold_qwk={("forest", 1): 1.0, ("forest", 2): 0.0}, meta=meta, meta_name="least_squares", meta_inputs=["forest"], meta_cuts=[0.5, 1.5, 2.5])
+    want = {r["id"]: r["prediction"] for r in folds[1].transform(planted).collect()}
+    for r in predict_stack(planted, bundle).collect():
+        assert r["sii"] == pytest.approx(want[r["id"]], abs=1e-6) and r["sii_rounded"] == sum(r["sii"] >= c for c in (0.5, 1.5, 2.5))
+
+
+NEW_PROCESS = """
+import sys
+from circadia.ml.stacking import score_folds
+from circadia.ml.store import load_bundle
+from circadia.session import build_session
+
+spark = build_session("local[1]", 1)
+bundle = load_bundle(spark, sys.argv[1] + "/bundle")
+scored, _ = score_folds(spark.read.parquet(sys.argv[1] + "/rows"), bundle.base["m"], "m")
+scored.write.parquet(sys.argv[1] + "/scored")
+"""
+
+
+def test_saved_models_score_alike_in_a_new_process(spark, planted, out_dir):
+    names = ["x1", "x2"]
+    boosted = PipelineModel([grow(_folds(planted), names, "sii", [Task("b", BoostPreset("b", rounds=3, depth=2))])[0].model])
+    models = {1: estimators.fit_regressor(planted, names, "sii", ForestPreset("f", trees=3, depth=3)), 2: boosted}
+    save_bundle(spark, Bundle(names, {"m": models}), f"{out_dir}/bundle")
+    planted.write.parquet(f"{out_dir}/rows")
+    root = pathlib.Path(__file__).resolve().parents[1]
+    subprocess.run([sys.executable, "-c", NEW_PROCESS, out_dir], check=True, cwd=root, env={**os.environ, "PYTHONPATH": str(root)}, timeout=300)
+    scored, cols = score_folds(planted, models, "m")
+    assert sorted(scored.select("id", *cols).collect()) == sorted(spark.read.parquet(f"{out_dir}/scored").select("id", *cols).collect())

@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from _compare import assert_matches_sql
 from circadia.operators import recordings as rec
@@ -62,6 +63,7 @@ def test_csv_recordings_are_matched_by_header(spark, out_dir):
         "00000042": "step,enmo,anglez,light,non_wear_flag,time_of_day,weekday\n1,0.5,10,,0,0,1\n2,NaN,11,3,0,5000000000,1\n",
         "a b": "weekday,time_of_day,non_wear_flag,light,anglez,enmo,step\n1,0,0,7,20,0.25,1\n",
         "short": "step,anglez\n1,2\n",
+        "quoted": '\ufeff"enmo","step","anglez","light","non_wear_flag","time_of_day"\r\n"0.75","1","5","1","0","0"\r\n0.5,2\r\n',
         "blank": "\n",
     }
     for name, text in files.items():
@@ -71,11 +73,28 @@ def test_csv_recordings_are_matched_by_header(spark, out_dir):
     read, skipped = read_recordings(spark, out_dir)
     rows = {(r.id, r.step): (r.enmo, r.anglez, r.light) for r in read.collect()}
     assert rows[("00000042", 1)] == (0.5, 10.0, None) and rows[("a b", 1)] == (0.25, 20.0, 7.0)
-    assert len(rows) == 3 and math.isnan(rows[("00000042", 2)][0])
+    assert rows[("quoted", 1)] == (0.75, 5.0, 1.0) and rows[("quoted", 2)] == (0.5, None, None)
+    assert len(rows) == 5 and math.isnan(rows[("00000042", 2)][0])
     reasons = {os.path.basename(os.path.dirname(r.path)): r.reason for r in skipped.collect()}
     assert reasons == {"id=short": "lacks enmo, light, non_wear_flag, time_of_day", "id=blank": "no readable header"}
 
 
+def test_long_recordings_keep_their_header(spark, out_dir):
+    """Files of many batches of lines, read in turn by few tasks."""
+    names = ["step", "enmo", "anglez", "light", "non_wear_flag", "time_of_day"]
+    for number in range(6):
+        order = names[number:] + names[:number]
+        os.makedirs(os.path.join(out_dir, f"id={number}"))
+        with open(os.path.join(out_dir, f"id={number}", "data.csv"), "w") as out:
+            out.write(",".join(order) + "\n")
+            for step in range(25_000):
+                out.write(",".join(str({"step": step, "enmo": number}.get(c, 7)) for c in order) + "\n")
+    read, skipped = read_recordings(spark, out_dir)
+    got = read.groupBy("id").agg(F.count("*"), F.sum("step"), F.min("enmo"), F.max("enmo"), F.max("light")).collect()
+    assert sorted(map(tuple, got)) == [(str(n), 25_000, 25_000 * 24_999 // 2, n, n, 7) for n in range(6)]
+    assert skipped.count() == 0
+
+
 def test_audit_tells_empty_from_damaged_files(spark, out_dir):
     rows = epochs(spark, [("x", n, n / 7, 0.0, n, 1) for n in range(20000)]).drop("id").coalesce(1)
     for name, part in (("a b", rows), ("none", rows.where("step < 0")), ("page", rows), ("footer", rows)):

@@ -1,15 +1,16 @@
 """Secrets in text: fixed patterns, and a small character network for what they miss.
 
-The patterns' findings always stay. Every other token that mixes letters and digits is a candidate; a
-convolutional network reads it with its surroundings, and those above a threshold are added. The threshold
-is the highest that still finds RECALL of the labelled secrets held back from training.
+The patterns' findings always stay. Every other token that mixes letters and digits is a candidate. A
+convolutional network reads each one from end to end, in overlapping windows with their surroundings, and
+those with a window above a threshold are added. The threshold is the highest that still finds RECALL of the
+labelled secrets held back from training.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,15 +25,20 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_HINT = re.compile("passw|secret|token|api", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MIXED = re.compile("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
-
-WINDOW, BEFORE, WIDTH, FILTERS = 96, 24, 5, 24
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
+
+#: Characters of a window, those before the part it judges, and between the starts of two windows.
+WINDOW, BEFORE, STEP = 96, 24, 36
+WIDTH, FILTERS = 5, 24
+#: Windows that the network reads at once.
+BATCH = 512
 RECALL = 0.98
 #: Pieces of corpus text that surround the labelled findings, and characters of each.
 FIT_PIECES, FIT_CHARACTERS = 600, 200
 _CHARACTERS = string.ascii_letters + string.digits + string.punctuation + " \n"
-_CODES = np.full(128, len(_CHARACTERS) + 1, dtype=np.int64)
+_CODES = np.full(129, len(_CHARACTERS) + 1, dtype=np.uint8)
 _CODES[[ord(c) for c in _CHARACTERS]] = np.arange(1, len(_CHARACTERS) + 1)
 
 
@@ -44,20 +50,31 @@ def base_findings(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    spans = [m.span() for m in CANDIDATE.finditer(text) if MIXED.search(m[0])]
-    return [(a, b) for a, b in spans if all(b <= start or a >= end for start, _, end in taken)]
-
-
-def _window(text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Character codes around a candidate, 0 outside the text, and which of them belong to it."""
-    piece = text[max(0, start - BEFORE) : start - BEFORE + WINDOW]
-    codes = np.zeros(WINDOW, dtype=np.int64)
-    shift = max(0, BEFORE - start)
-    points = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)[: WINDOW - shift]
-    codes[shift : shift + len(points)] = np.where(points < 128, _CODES[np.minimum(points, 127)], _CODES[0])
-    at = np.arange(WINDOW) - BEFORE
-    return codes, (at >= 0) & (at < end - start)
+def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Places of the long tokens with letters and digits, or of what the findings in ``taken`` leave of them."""
+    found, at = [], 0
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span()
+        while at < len(taken) and taken[at][2] <= start:
+            at += 1
+        inner = at
+        while inner < len(taken) and taken[inner][0] < end:
+            found.append((start, taken[inner][0]))
+            start = max(start, taken[inner][2])
+            inner += 1
+        found.append((start, end))
+    return [(a, b) for a, b in found if b - a >= SHORTEST and LETTER.search(text, a, b) and DIGIT.search(text, a, b)]
+
+
+def windows(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Character codes of all windows over the spans (0 outside the text), which of them a window judges, and its span's number."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    codes = np.concatenate([np.zeros(BEFORE, np.uint8), _CODES[np.minimum(points, 128)], np.zeros(WINDOW, np.uint8)])
+    starts = [np.arange(a, max(a + 1, b - WINDOW + BEFORE + STEP), STEP) for a, b in spans]
+    owner = np.repeat(np.arange(len(spans)), [len(s) for s in starts])
+    start, end = np.concatenate(starts), np.array([b for _, b in spans])[owner]
+    at = np.arange(WINDOW)
+    return np.lib.stride_tricks.sliding_window_view(codes, WINDOW)[start], (at >= BEFORE) & (at - BEFORE < (end - start)[:, None]), owner
 
 
 @dataclass
@@ -88,6 +105,29 @@ class CharacterNetwork:
     def probability(self, codes: np.ndarray, inside: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.forward(codes, inside)[0] + self.offset, -30, 30)))
 
+    def secrets(self, asked: Iterable[tuple[int, str, list[tuple[int, int]]]]) -> set[tuple[int, int, int]]:
+        """(text number, start, end) of the spans with a window above the threshold, of (text number, text, spans)."""
+        hits: set[tuple[int, int, int]] = set()
+        held: list[tuple] = []
+
+        def read() -> None:
+            codes, inside = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+            places = [place for *_, own in held for place in own]
+            for at in range(0, len(codes), BATCH):
+                over = self.probability(codes[at : at + BATCH], inside[at : at + BATCH]) >= self.threshold
+                hits.update(places[at + k] for k in np.flatnonzero(over))
+            held.clear()
+
+        for number, text, spans in asked:
+            if spans:
+                codes, inside, owner = windows(text, spans)
+                held.append((codes, inside, [(number, *spans[k]) for k in owner]))
+            if sum(len(h[0]) for h in held) >= BATCH:
+                read()
+        if held:
+            read()
+        return hits
+
     def train(self, codes: np.ndarray, inside: np.ndarray, labels: np.ndarray, rng: np.random.Generator, steps: int = 400, batch: int = 128) -> None:
         """Adam on the logistic loss."""
         weights = [self.kernel, self.shift, self.output]
@@ -110,7 +150,10 @@ class CharacterNetwork:
 
 
 def labelled_findings(pieces: list[str], rng: np.random.Generator, count: int = 4000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Made-up secrets and harmless tokens of many forms, set in pieces of corpus text, with labels."""
+    """Made-up secrets and harmless tokens of many forms, set in pieces of corpus text, with labels.
+
+    A third of them stand somewhere in a long path. Each gives one window, for a secret the one that shows most of it.
+    """
     draw = lambda letters, low, high: "".join(rng.choice(list(letters), rng.integers(low, high + 1)))
     letters, lower = string.ascii_letters + string.digits, string.ascii_lowercase
     secret = (
@@ -133,12 +176,18 @@ def labelled_findings(pieces: list[str], rng: np.random.Generator, count: int =
     for k in range(count):
         real = k % 2 == 0
         value = str((secret if real else harmless)[rng.integers(0, 4 if real else 5)]())
-        value = value if len(value) >= 16 else value + "0" * (16 - len(value))
+        value = value if len(value) >= SHORTEST else value + "0" * (SHORTEST - len(value))
+        folders = ["".join(str(harmless[rng.integers(0, 5)]()) + rng.choice(["/", "/", "=", "-"]) for _ in range(rng.integers(0, 8))) if k % 3 == 0 else "" for _ in range(2)]
         piece = pieces[rng.integers(0, len(pieces))] if pieces else ""
         cut = rng.integers(0, len(piece) + 1)
         head = piece[:cut] + " " + str(rng.choice(near if real else far))
-        c, i = _window(f"{head}{value} {piece[cut:]}", len(head), len(head) + len(value))
-        codes.append(c), inside.append(i), labels.append(real)
+        start = len(head) + len(folders[0])
+        tail = "/" + folders[1] if folders[1] else ""
+        c, i, _ = windows(f"{head}{folders[0]}{value}{tail} {piece[cut:]}", [(len(head), start + len(value) + len(tail))])
+        first = len(head) + STEP * np.arange(len(c))
+        shown = np.minimum(first + WINDOW - BEFORE, start + len(value)) - np.maximum(first, start)
+        pick = int(shown.argmax()) if real else rng.integers(0, len(c))
+        codes.append(c[pick]), inside.append(i[pick]), labels.append(real)
     return np.stack(codes), np.stack(inside), np.array(labels, dtype=float)
 
 
@@ -163,22 +212,16 @@ def fit_network(docs: DataFrame, seed: int = 1) -> CharacterNetwork:
 def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
     """(doc_id, spans) for every row, spans an array of (kind, start, end) in code points, by start and kind.
 
-    Whole texts are searched. Missing and empty texts have no spans.
+    Whole texts are searched, in time that grows with their length. A token in which the network finds a secret
+    is one span, however long it is. Missing and empty texts have no spans.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found, asked = [], []
-            for k, text in enumerate(frame["text"]):
-                text = text if isinstance(text, str) else ""
-                found.append(base_findings(text))
-                asked += [(k, a, b, _window(text, a, b)) for a, b in _candidates(text, found[-1])]
-            for at in range(0, len(asked), 500):
-                part = asked[at : at + 500]
-                chance = network.probability(np.stack([w[0] for *_, w in part]), np.stack([w[1] for *_, w in part]))
-                for (k, a, b, _), p in zip(part, chance):
-                    if p >= network.threshold:
-                        found[k].append((a, 3, b))
+            texts = [text if isinstance(text, str) else "" for text in frame["text"]]
+            found = [base_findings(text) for text in texts]
+            for k, a, b in network.secrets((k, text, candidates(text, taken)) for k, (text, taken) in enumerate(zip(texts, found))):
+                found[k].append((a, 3, b))
             spans = [[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(f)] for f in found]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans})
 

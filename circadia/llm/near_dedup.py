@@ -75,8 +75,8 @@ def _signed(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         held: list[tuple] = []
         size = 0
-        for doc_id, words in zip(frame["doc_id"], word_hashes(frame["text"])):
-            held.append((doc_id, shingle_set(words, n)))
+        for row, doc_id, words in zip(frame["row"], frame["doc_id"], word_hashes(frame["text"])):
+            held.append((row, doc_id, shingle_set(words, n)))
             size += 8 * len(words)
             if size > 4 * PIECE_BYTES:
                 yield _signed_rows(held)
@@ -86,12 +86,12 @@ def _signed(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
 
 
 def _signed_rows(held: list[tuple]) -> pd.DataFrame:
-    full = [s for _, s in held if len(s)]
-    out = pd.DataFrame({"doc_id": pd.array([d for d, _ in held], dtype="Int64"), "n": [len(s) for _, s in held]})
-    out["set_id"] = pd.array([_set_id(s) for _, s in held], dtype="Int64")
+    full = [s for *_, s in held if len(s)]
+    out = pd.DataFrame({"row": [r for r, *_ in held], "doc_id": pd.array([d for _, d, _ in held], dtype="Int64"), "n": [len(s) for *_, s in held]})
+    out["set_id"] = pd.array([_set_id(s) for *_, s in held], dtype="Int64")
     slots = signatures(full) if full else np.empty((0, SLOTS), dtype=np.uint64)
     data = iter(slots.astype(np.uint16))
-    out["signature"] = [next(data).tobytes() if len(s) else None for _, s in held]
+    out["signature"] = [next(data).tobytes() if len(s) else None for *_, s in held]
     return out
 
 
@@ -231,6 +231,24 @@ def confirmed_links(docs: DataFrame, sets: DataFrame, n: int = WORDS) -> DataFra
     return whole.mapInPandas(_confirmed, "a long, b long")
 
 
+def _grouped(docs: DataFrame, n: int) -> DataFrame:
+    """(row, doc_id, n, set_id, best) for every row of ``docs`` (row, doc_id, text).
+
+    ``best`` is the row of its group that comes first by doc_id, as (missing, doc_id, row); null without words.
+    It names the group's sets in the link graph, so the component found is the answer and needs no further join.
+    """
+    signed = materialize(docs.mapInPandas(lambda frames: _signed(frames, n), "row long, doc_id long, n long, set_id long, signature binary"))
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min(place).alias("best"), F.first("n").alias("n"), F.first("signature").alias("signature"))
+    sets = materialize(sets.withColumn("doc_id", F.col("best.doc_id")))
+    node = sets.select("set_id", F.struct("best", "set_id").alias("node"))
+    links = confirmed_links(docs, sets, n).join(node.toDF("a", "_a"), "a").join(node.toDF("b", "_b"), "b")
+    groups = connected_components(links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    linked = groups.select(F.col("node.set_id").alias("set_id"), F.col("component.best").alias("_group"))
+    named = sets.select("set_id", "best").join(linked, "set_id", "left").select("set_id", F.coalesce("_group", "best").alias("best"))
+    return signed.drop("signature").join(named, "set_id", "left")
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text), by n-word sequences.
 
@@ -238,25 +256,27 @@ def near_duplicates(docs: DataFrame, n: int = WORDS) -> DataFrame:
     is the smallest doc_id reachable. Missing, empty and blank texts have no shingles and stand alone.
     Rows that repeat a doc_id are treated alike; a row without doc_id links its group but never names it.
     """
-    docs = docs.select("doc_id", "text")
-    signed = materialize(docs.mapInPandas(lambda frames: _signed(frames, n), "doc_id long, n long, set_id long, signature binary"))
-    sets = materialize(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("signature").alias("signature")))
-    groups = connected_components(confirmed_links(docs, sets, n))
-    grouped = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set_id", "component_id")
-    return signed.join(named, "set_id", "left").select(
-        "doc_id",
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"),
+    component = F.coalesce("best.doc_id", "doc_id")
+    return _grouped(docs.select(F.lit(0).cast("long").alias("row"), "doc_id", "text"), n).select(
+        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = WORDS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; rows without doc_id stay."""
-    extra = near_duplicates(docs, n).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    """``docs`` with exactly one row of each near-duplicate group, that of the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so a repeated or missing doc_id neither saves a copy nor costs a text
+    of its own. Rows without words all stay.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = _grouped(docs.select(row.alias("row"), "doc_id", "text"), n).where("set_id is not null")
+    marks = found.groupBy("row").agg(F.count(F.lit(1)).alias("_copies"), F.first(F.expr("row <> best.row")).alias("_extra"))
+    marks = materialize(marks.where("_extra or _copies > 1").withColumnRenamed("row", "_row"))
+    packed = docs.select(F.struct("*").alias("_doc"), row.alias("_row"))
+    rest = packed.join(marks, "_row", "left").where("not coalesce(_extra, false)")
+    if marks.where("not _extra").isEmpty():
+        return rest.select("_doc.*")
+    return rest.where("_copies is null").unionByName(rest.where("_copies is not null").dropDuplicates(["_row"])).select("_doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -120,6 +120,26 @@ def test_class_probabilities_sum_to_one_and_absent_class_is_zero(spark, planted)
     assert np.allclose(p.sum(1), 1.0, atol=1e-9) and (p[:, 3] == 0).all()
 
 
+def test_learning_curve_fits_nested_samples_in_few_tasks(spark, planted, monkeypatch):
+    fitted, folded = [], planted.withColumn("fold", F.abs(F.hash("id")) % 3 + 1).repartition(7)
+    sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
+
+    def fit(train, *args, **kwargs):
+        fitted.append(({r.id for r in train.collect()}, {r.fold for r in train.collect()}, train.rdd.getNumPartitions()))
+        means = train.agg(F.avg("x1"), F.avg("x2")).first()
+        assert kwargs["fills"] == pytest.approx({"x1": means[0], "x2": means[1]})
+        return estimators.fit_forest_classifier(train, *args, **kwargs)
+
+    monkeypatch.setattr(diagnostics, "fit_forest_classifier", fit)
+    curve = diagnostics.learning_curve(spark, folded, ["x1", "x2"], shares=(0.3, 1.0), k=3, preset=ForestPreset("f", trees=3, depth=3), parallelism=1)
+    small, whole = sorted(curve.collect())
+    rest = [160 - sizes[f] for f in (1, 2, 3)]
+    assert [len(ids) for ids, _, _ in fitted] == [int(0.3 * n) for n in rest] + rest
+    assert all(a[0] < b[0] and f not in b[1] for f, a, b in zip((1, 2, 3), fitted, fitted[3:]))
+    assert {parts for _, _, parts in fitted} == {1}
+    assert (small.rows, whole.rows) == (int(0.3 * min(rest)), min(rest)) and whole.cv_mean > 0.6 and whole.train_mean > 0.6
+
+
 def test_permutation_importance_is_zero_for_unused_feature(spark, planted):
     model = estimators.fit_regressor(planted, ["x1", "x2", "x3"], "sii", BoostPreset("p", rounds=5, depth=2))
     imp = {r.feature: r for r in diagnostics.permutation_importance(model, planted, ["x1", "x2", "x3"], repeats=3).collect()}

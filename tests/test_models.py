@@ -71,6 +71,15 @@ def test_a_table_of_many_blocks_gives_the_same_models(spark, planted, monkeypatc
         assert many.rounds == one.rounds and many.curve == pytest.approx(one.curve, abs=1e-9)
 
 
+def test_a_table_of_few_blocks_grows_without_passes(spark, planted, monkeypatch):
+    tasks = [Task("a", BoostPreset("a", rounds=6, depth=3, row_sample=0.8, patience=5), 2), Task("b", BoostPreset("b", rounds=4, depth=2, patience=2), 1, classes=4)]
+    whole = grow(_folds(planted), ["x1", "x2"], "sii", tasks)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(boosting, "_Table", None)
+    for one, few in zip(whole, grow(_folds(planted), ["x1", "x2"], "sii", tasks)):
+        assert few.rounds == one.rounds and few.curve == pytest.approx(one.curve, abs=1e-9)
+
+
 def test_one_round_matches_its_definition(spark):
     """One split on made-up rows: leaf values are shrunk sums of residuals, and missing values go left."""
     rows = [(f"{k}", None if k == 0 else float(k), float(k >= 6)) for k in range(12)]

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from circadia.ml import boosting, stacking
 from circadia.ml.presets import ForestPreset
 from circadia.ml.stacking import SUMMARIES, compare_meta_models
 from circadia.ml.store import load_bundle
@@ -43,6 +44,18 @@ def test_linear_meta_models_minimise_their_objectives(spark, out_of_fold):
     assert np.allclose(gradient[coef != 0], 0.01 * np.sign(coef[coef != 0]), atol=1e-4)
 
 
+def test_boosted_meta_models_grow_together(spark, out_of_fold, monkeypatch):
+    calls = []
+    monkeypatch.setattr(stacking, "grow", lambda rows, names, label, tasks: calls.append(tasks) or boosting.grow(rows, names, label, tasks))
+    metas = ("boosted_leaves", "boosted_penalised")
+    stacks, scores = compare_meta_models(out_of_fold, ["a", "b"], metas)
+    assert [[(t.name, t.fold) for t in tasks] for tasks in calls] == [[(m, f) for m in metas for f in range(6)]]
+    plain, penalised = sorted(scores.collect())
+    assert plain.rmse < penalised.rmse < penalised.cv_rmse < 1 and plain.rmse < plain.cv_rmse < 1
+    alone = stacking.fit_stack(out_of_fold.drop("fold"), ["a", "b"], "boosted_leaves")
+    assert alone.scores["rmse"] == pytest.approx(plain.rmse, abs=1e-9) and alone.cuts == stacks["boosted_leaves"].cuts
+
+
 def test_meta_training_from_a_file(spark, out_of_fold, out_dir):
     source, target = os.path.join(out_dir, "oof"), os.path.join(out_dir, "meta")
     write_table_csv(out_of_fold, source)

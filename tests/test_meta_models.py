@@ -56,6 +56,14 @@ def test_boosted_meta_models_grow_together(spark, out_of_fold, monkeypatch):
     assert alone.scores["rmse"] == pytest.approx(plain.rmse, abs=1e-9) and alone.cuts == stacks["boosted_leaves"].cuts
 
 
+def test_held_out_stack_score_puts_its_table_together_once(spark, out_of_fold, monkeypatch):
+    plans, fit = [], stacking.fit_stack
+    monkeypatch.setattr(stacking, "fit_stack", lambda wide, *args: plans.append(wide._jdf.queryExecution().toString()) or fit(wide, *args))
+    found = stacking.cross_fitted_stack_score(out_of_fold.drop("fold"), out_of_fold, ["a", "b"])
+    assert len(plans) == 5 and not any("Join" in plan for plan in plans)
+    assert 0 < found["rmse"] < 1 and 0.5 < found["qwk"] <= 1
+
+
 def test_meta_training_from_a_file(spark, out_of_fold, out_dir):
     source, target = os.path.join(out_dir, "oof"), os.path.join(out_dir, "meta")
     write_table_csv(out_of_fold, source)

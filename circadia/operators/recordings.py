@@ -14,6 +14,8 @@ from circadia.operators.series_features import DEFAULT_CONFIG, FeatureConfig
 
 EPOCH_KEY = ["id", "step"]
 NANOS = 1_000_000_000
+#: Rows that one task groups by epoch. Nearly every row is a group of its own, held in memory with two values per column.
+EPOCH_ROWS = 500_000
 
 
 def _same(c: str) -> Column:
@@ -22,18 +24,19 @@ def _same(c: str) -> Column:
 
 
 def _by_epoch(series: DataFrame) -> DataFrame:
+    """One row per (id, step). Rows are dealt out before they are grouped, so a task's memory does not grow with the table."""
+    dealt = series.repartition(1 + series.count() // EPOCH_ROWS, *EPOCH_KEY)
     readings = [c for c in series.columns if c not in EPOCH_KEY]
     same = F.lit(True)
     for c in readings:
         same = same & _same(c)
-    return series.groupBy(*EPOCH_KEY).agg(*[F.min(c).alias(c) for c in readings], same.alias("_agree"))
+    return dealt.groupBy(*EPOCH_KEY).agg(*[F.min(c).alias(c) for c in readings], same.alias("_agree"))
 
 
 def deduplicate_epochs(series: DataFrame) -> DataFrame:
     """One row for each (id, step) whose rows are all copies of each other; conflicting ones are left out.
 
-    Minimum, maximum and count of every column tell copies from conflicts, so one shuffle of partial
-    aggregates is enough.
+    Minimum, maximum and count of every column tell copies from conflicts, so one shuffle is enough.
     """
     return _by_epoch(series).where("_agree").select(*series.columns)
 

@@ -131,3 +131,10 @@ def test_conflicting_readings_without_an_id_are_set_aside(spark):
     rows = spark.createDataFrame([(None, 1, 0.1), (None, 1, 0.2), (None, 2, 0.3), ("a", 1, 0.4), ("a", 1, 0.4)], "id string, step long, enmo double")
     assert sorted(r["enmo"] for r in rec.conflicting_epochs(rows).collect()) == [0.1, 0.2]
     assert sorted(r["enmo"] for r in rec.deduplicate_epochs(rows).collect()) == [0.3, 0.4]
+
+
+def test_epochs_are_grouped_a_bounded_number_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(rec, "EPOCH_ROWS", 50)
+    rows = epochs(spark, [("a", n // 2, 0.1, 0.0, n // 2, 1) for n in range(1000)])
+    parts = rec.deduplicate_epochs(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == 500 and len(parts) > 15 and max(p["count"] for p in parts) < 60

@@ -95,6 +95,22 @@ def test_long_recordings_keep_their_header(spark, out_dir):
     assert skipped.count() == 0
 
 
+def test_a_long_recording_is_read_by_several_tasks(spark, out_dir):
+    os.makedirs(os.path.join(out_dir, "id=00000000"))
+    with open(os.path.join(out_dir, "id=00000000", "data.csv"), "w") as out:
+        out.write("time_of_day,step,enmo,anglez,light,non_wear_flag\n")
+        out.writelines(f"5,{step},0.5,7,7,0\n" for step in range(20_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read, skipped = read_recordings(spark, out_dir)
+        written = [p for p in read.inputFiles() if "recordings-" in p]
+        assert read.agg(F.count("*"), F.sum("step"), F.min("enmo"), F.max("time_of_day")).first() == (20_000, 20_000 * 19_999 // 2, 0.5, 5)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(written) >= 5 and skipped.count() == 0
+
+
 def test_audit_tells_empty_from_damaged_files(spark, out_dir):
     rows = epochs(spark, [("x", n, n / 7, 0.0, n, 1) for n in range(20000)]).drop("id").coalesce(1)
     for name, part in (("a b", rows), ("none", rows.where("step < 0")), ("page", rows), ("footer", rows)):

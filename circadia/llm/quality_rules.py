@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circadia.llm.tables import text_table
+from circadia.llm.tables import likely_matches, text_table
 
 WINDOW = 8
 FEWEST_WORDS, MOST_REPEATED = 20, 30  # words; percent of words in repeated windows
@@ -63,16 +63,23 @@ def _bucket(sequence: str | Column) -> Column:
     return F.pmod(sequence, F.lit(BUCKETS)).cast("int")
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``trusted``. Few other texts are moved to find them."""
+    return likely_matches(docs, trusted, "doc_id").join(trusted.select("doc_id").distinct(), "doc_id")
+
+
 def fit_trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket the log of its share in trusted text over its share in all text.
 
-    All of ``docs`` is counted, in partial counts before the shuffle; ``trusted`` (doc_id) names the
-    documents that count as trusted, too. Both shares are smoothed with one count a bucket. Without trusted
-    text every ratio is 0.
+    All of ``docs`` is counted where it is read, in partial counts before the shuffle; the documents that
+    ``trusted`` (doc_id) names are read once more and counted as trusted, too. Both shares are smoothed with
+    one count a bucket. Without trusted text every ratio is 0.
     """
-    marked = docs.join(trusted.where("doc_id is not null").select("doc_id", F.lit(1).alias("_trusted")).distinct(), "doc_id", "left")
-    seen = with_sequences(marked).select("_trusted", F.explode("_sequences").alias("sequence"))
-    rows = seen.groupBy(_bucket("sequence").alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("good")).collect()
+    good = trusted_texts(docs, trusted).select("text", F.lit(True).alias("_trusted"))
+    texts = docs.select("text", F.lit(False).alias("_trusted")).union(good)
+    # A plain explode() would first compute all sequences to drop texts without any, then compute them again.
+    seen = with_sequences(texts).select("_trusted", F.explode_outer("_sequences").alias("sequence")).where("sequence is not null")
+    rows = seen.groupBy(_bucket("sequence").alias("bucket")).agg(F.count_if(~F.col("_trusted")).alias("n"), F.count_if("_trusted").alias("good")).collect()
     counts = np.ones((2, BUCKETS))
     for r in rows:
         counts[:, r["bucket"]] += r["good"], r["n"]

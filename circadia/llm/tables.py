@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
+#: Rows of the bitmap that ``likely_matches`` sends to every task, 64 bits each.
+FILTER_WORDS = 1 << 18
 
 
 def text_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -38,6 +40,20 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> np.uint64(5)).astype(np.int64)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``keys``, dropped where they are read.
+
+    Use it before a join that would move wide rows. Every match stays; the bitmap holds at most FILTER_WORDS
+    rows however many keys there are, so some others stay as well and the join must still follow.
+    """
+    place = F.xxhash64(F.col(column).cast("string"))  # int and long keys of equal value hash alike
+    word, bit = F.shiftrightunsigned(place, 32).bitwiseAND(F.lit(FILTER_WORDS - 1)), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = keys.where(F.col(column).isNotNull()).select(word.alias("_word"), bit.alias("_bit"))
+    bitmap = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    placed = rows.where(F.col(column).isNotNull()).withColumn("_word", word)
+    return placed.join(F.broadcast(bitmap), "_word").where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def order_hash(seed: int, *columns: str | Column) -> Column:
     """A seeded pseudo-random long for shuffling rows in a repeatable order."""
     return F.xxhash64(F.lit(seed), *columns)

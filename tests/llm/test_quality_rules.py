@@ -46,3 +46,37 @@ def test_wording_unlike_trusted_text_is_dropped(spark):
     # Without trusted text the plain rules decide.
     assert quality_rules.judge(docs, trusted.limit(0)).where("kept").count() == 401
     assert quality_rules.judge(docs.limit(0), trusted).count() == 0
+
+
+def shuffled_bytes(plan):
+    """Bytes that a finished plan wrote to shuffles."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_bytes(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    written = plan.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+    return written + sum(shuffled_bytes(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_learning_moves_only_trusted_texts(spark, monkeypatch):
+    """Made-up texts of random letters, a fiftieth of them trusted, with a list of trusted ids too long to broadcast."""
+    rng = np.random.default_rng(6)
+    rows = [(k % 990, "".join(rng.choice(list("abcdefgh "), 2000))) for k in range(1000)] + [(None, "a b"), (991, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    trusted = spark.createDataFrame([(k,) for k in [*range(0, 990, 50), 0, 991, 5000, None]], "doc_id int")
+    ran, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda frame: ran.append(frame) or collect(frame))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        quality_rules.fit_trusted_ratio(docs, trusted)
+        moved = sum(shuffled_bytes(frame._jdf.queryExecution().executedPlan()) for frame in ran)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 20_000 < moved < 600_000  # with every text it would be about 1,660,000
+
+
+def test_trusted_texts_are_found_once_each(spark):
+    docs = spark.createDataFrame([(k % 990, str(k)) for k in range(1000)] + [(None, "a"), (991, None)], "doc_id long, text string")
+    trusted = spark.createDataFrame([(k,) for k in [*range(0, 990, 5), 0, 991, 5000, None]], "doc_id int")
+    got = [(r["doc_id"], r["text"]) for r in quality_rules.trusted_texts(docs, trusted).collect()]
+    assert sorted(got, key=str) == sorted([(k % 990, str(k)) for k in range(1000) if k % 990 % 5 == 0] + [(991, None)], key=str)
